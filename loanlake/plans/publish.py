@@ -10,7 +10,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from ..feeds import (
@@ -22,7 +21,7 @@ from ..feeds import (
     LOAN_PERFORMANCE_SCHEMA,
     ORIGINATION,
     PERFORMANCE,
-    WAREHOUSE_DECIMAL,
+    RATE_SUMMARY_DECLARED,
     declared_struct,
 )
 from ..operators import analytics
@@ -45,13 +44,6 @@ from .inputs import loan_contract, loan_performance
 from .origination import avg_rate_by_year, conform_loan_contract
 from .performance import conform_monthly_performance, conform_msa_mapping
 
-# The published yearly summary table, with its declared decimal types.
-RATE_SUMMARY_DECLARED = T.StructType([
-    T.StructField("originate_year", T.IntegerType()),
-    T.StructField("avg_interest_rate", WAREHOUSE_DECIMAL),
-    T.StructField("loan_count", WAREHOUSE_DECIMAL),
-])
-
 SUMMARY_TABLE = "avg_rate_us_by_year"
 
 
