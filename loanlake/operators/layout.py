@@ -32,9 +32,9 @@ def split_fields(line: str = "line") -> str:
     return f"split({quoted(line)}, {raw_literal(PIPE)}, -1)"
 
 
-def field(feed: Feed, name: str, line: str = "line") -> str:
-    """One layout field of an accepted line as text, empty meaning null."""
-    return blank_to_null(f"get({split_fields(line)}, {feed.index(name)})")
+def field(feed: Feed, name: str, fields: str = "_fields") -> str:
+    """One layout field, taken from the split `fields` array, as text with empty meaning null."""
+    return blank_to_null(f"get({quoted(fields)}, {feed.index(name)})")
 
 
 def scan_delimited(lines: DataFrame) -> DataFrame:
@@ -53,11 +53,14 @@ def bind_layout(lines: DataFrame, feed: Feed, fields: tuple[str, ...] | None = N
 
     `fields` picks a subset of layout fields (all by default); `keep` carries
     source columns such as file_name, landed_at or line along. Unused fields
-    are pruned by the optimizer, and the split is shared across fields.
+    are pruned by the optimizer. The line is split once into an array that
+    every field reads from (the optimizer keeps that projection because the
+    split is referenced many times).
     """
     wanted = feed.layout if fields is None else fields
+    split = accepted_lines(lines, feed).selectExpr(*[quoted(c) for c in keep], f"{split_fields('line')} AS _fields")
     exprs = [quoted(c) for c in keep] + [f"{field(feed, name)} AS {quoted(name)}" for name in wanted]
-    return accepted_lines(lines, feed).selectExpr(*exprs)
+    return split.selectExpr(*exprs)
 
 
 def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:

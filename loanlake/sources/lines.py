@@ -21,9 +21,23 @@ from ..feeds import ALL_FEEDS, Feed
 LINE_COLUMNS = ("file_name", "landed_at", "line")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give an input that scans as fewer splits than the cluster has cores one task per core.
+
+    A large landed table is read as many splits already and is returned
+    untouched (no shuffle). A small one, such as a single Parquet row group,
+    would otherwise be parsed by a single task; a round-robin repartition of
+    its raw lines lets every core parse a share.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_line_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Landed lines of one feed from its Parquet table `<data_dir>/<table>.parquet`."""
-    return spark.read.parquet(f"{data_dir}/{feed.table}.parquet").select(*LINE_COLUMNS)
+    return spread_small_input(spark.read.parquet(f"{data_dir}/{feed.table}.parquet").select(*LINE_COLUMNS))
 
 
 def read_landed_text(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:
