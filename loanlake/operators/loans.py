@@ -123,14 +123,18 @@ def loan_month_enriched(performance: DataFrame, contracts: DataFrame) -> DataFra
 
 
 def vintage_termination_rates(contracts: DataFrame, performance: DataFrame) -> DataFrame:
-    """Share of each vintage's loans that ended with each zero-balance code."""
+    """Share of each vintage's loans that ended with each zero-balance code.
+
+    Both sides are hash-partitioned on the loan key before their distinct
+    step, so the distinct and the join that follows share one shuffle per side.
+    """
     vintages = contracts.filter(F.col("loan_seq_no").isNotNull()).select(
         *LOAN_KEY, "originate_year"
-    ).distinct()
+    ).repartition(*LOAN_KEY).distinct()
     originated = vintages.groupBy("agency_id", "originate_year").agg(F.count(F.lit(1)).alias("originated"))
     ended = performance.select(*LOAN_KEY, trimmed_code_col("zero_balance_code").alias("zero_balance_code")).filter(
         F.col("zero_balance_code").isNotNull() & F.col("loan_seq_no").isNotNull()
-    ).distinct()
+    ).repartition(*LOAN_KEY).distinct()
     per_vintage = vintages.join(ended, on=LOAN_KEY).groupBy("agency_id", "originate_year", "zero_balance_code").agg(
         F.count(F.lit(1)).alias("ended")
     )
@@ -140,4 +144,3 @@ def vintage_termination_rates(contracts: DataFrame, performance: DataFrame) -> D
         "agency_id", "originate_year", "zero_balance_code", "originated", "ended",
         (F.col("ended") / F.col("originated")).alias("rate"),
     )
-
