@@ -8,7 +8,7 @@ run without a second shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..feeds import AGENCY_IDS, FANNIE, FREDDIE, MM_SLASH_YYYY, YYYYMM
@@ -144,3 +144,51 @@ def vintage_termination_rates(contracts: DataFrame, performance: DataFrame) -> D
         "agency_id", "originate_year", "zero_balance_code", "originated", "ended",
         (F.col("ended") / F.col("originated")).alias("rate"),
     )
+
+
+def loan_age_delinquency_curve(contracts: DataFrame, performance: DataFrame) -> DataFrame:
+    """Per agency, vintage and loan age in months: loans reporting and loans 60+ days delinquent.
+
+    Rows count when their loan_age is a whole number of months. A loan is
+    60+ days delinquent at an age when a row at that age has a delinquency
+    level of 2 or more. Both sides are reduced per loan before they meet.
+    """
+    age = F.col("loan_age")
+    rows = performance.filter(F.col("loan_seq_no").isNotNull() & age.isNotNull() & (age == F.floor(age)))
+    per_age = rows.groupBy(*LOAN_KEY, age.cast("int").alias("loan_age")).agg(
+        F.max(F.coalesce(delinquency_level_col("cur_delinquency") >= F.lit(2), F.lit(False)).cast("int"))
+        .alias("_late")
+    )
+    vintages = contracts.filter(F.col("loan_seq_no").isNotNull()).select(*LOAN_KEY, "originate_year").distinct()
+    joined = per_age.join(vintages, on=LOAN_KEY)
+    agg = joined.groupBy("agency_id", "originate_year", "loan_age").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("_late").cast("long").alias("delinquent_60_loans")
+    )
+    return agg.select("agency_id", "originate_year", "loan_age", "loans", "delinquent_60_loans",
+                      (F.col("delinquent_60_loans") / F.col("loans")).alias("rate"))
+
+
+def servicer_transfers(fannie_performance: DataFrame) -> DataFrame:
+    """Months in which a Fannie loan's servicer name differs from the previous reported month's.
+
+    Input rows carry landed_at, line and servicer_name. Each (loan, month)
+    takes the servicer of its row from the latest-landed file (greatest line
+    on a tie); months without a servicer name are skipped. Names compare as
+    exact text. The window runs per loan, over that loan's months only.
+    """
+    rows = fannie_performance.filter(
+        F.col("report_period_year").isNotNull() & F.col("servicer_name").isNotNull()
+        & F.col("loan_seq_no").isNotNull()
+    ).select(
+        "loan_seq_no", F.make_date("report_period_year", "report_period_month", F.lit(1)).alias("month"),
+        F.struct("landed_at", "line", "servicer_name").alias("s"),
+    )
+    per_month = rows.groupBy("loan_seq_no", "month").agg(F.max("s").alias("s")).select(
+        "loan_seq_no", "month", F.col("s.servicer_name").alias("servicer_name"))
+    previous = F.lag("servicer_name").over(Window.partitionBy("loan_seq_no").orderBy("month"))
+    changes = per_month.withColumn("from_servicer", previous).filter(
+        F.col("from_servicer").isNotNull() & (F.col("from_servicer") != F.col("servicer_name")))
+    return changes.select(
+        "loan_seq_no", F.year("month").alias("transfer_year"), F.month("month").alias("transfer_month"),
+        "from_servicer", F.col("servicer_name").alias("to_servicer"),
+    )

@@ -146,6 +146,7 @@ def rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_rate_by_year_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean original rate and count of known rates, split by agency, to compare the two agencies."""
     return analytics.avg_rate_by_year_agency(contracts_before_imputation(spark, data_dir))
 
 
@@ -159,30 +160,37 @@ def avg_rate_by_quarter_range(spark: SparkSession, data_dir: str, first: str = "
 
 
 def rate_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean original rate and count of known rates per property state and origination year."""
     return analytics.rate_by_state_year(contracts_before_imputation(spark, data_dir))
 
 
 def seller_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans and original balance per folded seller and year, with each seller's share of the year's loans."""
     return analytics.seller_share_by_year(contracts_before_imputation(spark, data_dir))
 
 
 def channel_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Originations per agency, year and recoded channel, with the channel's share of the agency-year."""
     return analytics.channel_mix_by_year(contracts_before_imputation(spark, data_dir))
 
 
 def original_upb_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, total and mean original balance per agency, property state and origination year."""
     return analytics.original_upb_by_state_year(contracts_before_imputation(spark, data_dir))
 
 
 def median_credit_score_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower median of known (not imputed) credit scores per agency and origination year."""
     return analytics.median_credit_score_by_year(contracts_before_imputation(spark, data_dir))
 
 
 def approx_distinct_loans_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-pass sketch estimate of distinct loan ids per agency and origination year."""
     return analytics.approx_distinct_loans_by_year(contracts_before_imputation(spark, data_dir))
 
 
 def rate_quantiles_by_year_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of known original rates per origination year, with the exact count."""
     return analytics.rate_quantiles_by_year_approx(contracts_before_imputation(spark, data_dir))
 
 

@@ -71,14 +71,17 @@ def build_loan_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outstanding_balance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting loans, rows and total current balance per agency and report month."""
     return analytics.outstanding_balance_by_month(loan_performance(spark, data_dir))
 
 
 def delinquency_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reporting loans with a delinquent row (1+ months) per agency and report month."""
     return analytics.delinquency_rate_by_month(loan_performance(spark, data_dir))
 
 
 def terminated_loans_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans reaching zero balance per agency, reason code and termination year."""
     return analytics.terminated_loans_by_year(loan_performance(spark, data_dir))
 
 
@@ -88,10 +91,12 @@ def _fannie_rows_with(spark: SparkSession, data_dir: str, extra: tuple[str, ...]
 
 
 def servicer_balance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans serviced and their total current balance per Fannie servicer and report month."""
     return analytics.servicer_balance_by_month(_fannie_rows_with(spark, data_dir, ("servicer_name",)))
 
 
 def delinquency_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fannie loan-months and delinquent loan-months per metro code and report year, with the metro name."""
     return analytics.delinquency_by_metro(_fannie_rows_with(spark, data_dir, ("msa",)), msa_lookup(spark, data_dir))
 
 
@@ -101,6 +106,7 @@ def latest_loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loan: first and last reported month, months reported, worst delinquency and ending code."""
     return loans.loan_history_summary(loan_performance(spark, data_dir))
 
 
@@ -117,10 +123,12 @@ def loan_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_month_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly row with its loan's origination terms (left match on agency and loan id)."""
     return loans.loan_month_enriched(loan_performance(spark, data_dir), loan_contract(spark, data_dir))
 
 
 def vintage_termination_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency and vintage, the share of loans that ended with each zero-balance code."""
     return loans.vintage_termination_rates(contracts_before_imputation(spark, data_dir),
                                            loan_performance(spark, data_dir))
 
@@ -133,3 +141,17 @@ def conform_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame
 def conform_msa_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metro-county lookup as the 11 declared, typed columns."""
     return conform_msa_rows(msa_lookup(spark, data_dir))
+
+
+def loan_age_delinquency_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans reporting and loans 60+ days delinquent per agency, vintage and loan age."""
+    return loans.loan_age_delinquency_curve(contracts_before_imputation(spark, data_dir),
+                                            loan_performance(spark, data_dir))
+
+
+def servicer_transfer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fannie servicing transfers: the month a loan's servicer name changes, with both names."""
+    lines = performance_lines(spark, data_dir)[FANNIE_PERFORMANCE]
+    rows = performance.performance_rows(lines, FANNIE_PERFORMANCE, keep=("landed_at", "line"),
+                                        extra_fields=("servicer_name",))
+    return loans.servicer_transfers(rows)

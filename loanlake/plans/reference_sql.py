@@ -469,6 +469,31 @@ UNION ALL SELECT 'raw_msa_county_mappings', count(*) FROM msa_county_map
 """
 
 
+LOAN_AGE_DELINQUENCY_CURVE_SQL = f"""
+WITH p AS (SELECT agency_id, loan_seq_no, CAST(loan_age AS INTEGER) AS loan_age,
+             max(CAST(coalesce({integer('cur_delinquency')} >= 2, false) AS INTEGER)) AS late
+           FROM ({PERFORMANCE}) WHERE loan_seq_no IS NOT NULL AND loan_age IS NOT NULL AND loan_age = floor(loan_age)
+           GROUP BY ALL),
+v AS (SELECT DISTINCT agency_id, loan_seq_no, originate_year FROM ({CONTRACT_BASE}) WHERE loan_seq_no IS NOT NULL)
+SELECT agency_id, originate_year, loan_age, count(*) AS loans, CAST(sum(late) AS BIGINT) AS delinquent_60_loans,
+  sum(late) / count(*) AS rate
+FROM p JOIN v USING (agency_id, loan_seq_no) GROUP BY agency_id, originate_year, loan_age
+"""
+
+SERVICER_TRANSFER_AUDIT_SQL = f"""
+WITH m AS (
+  SELECT loan_seq_no, make_date(report_period_year, report_period_month, 1) AS month, servicer_name
+  FROM ({_FANNIE_PERF_EXTRA})
+  WHERE report_period_year IS NOT NULL AND servicer_name IS NOT NULL AND loan_seq_no IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY loan_seq_no, make_date(report_period_year, report_period_month, 1)
+                             ORDER BY landed_at DESC, encode(line) DESC) = 1),
+l AS (SELECT *, lag(servicer_name) OVER (PARTITION BY loan_seq_no ORDER BY month) AS from_servicer FROM m)
+SELECT loan_seq_no, CAST(year(month) AS INTEGER) AS transfer_year, CAST(month(month) AS INTEGER) AS transfer_month,
+  from_servicer, servicer_name AS to_servicer
+FROM l WHERE from_servicer IS NOT NULL AND from_servicer <> servicer_name
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """SQL per job name, for the jobs whose result the SQL states exactly."""
     return {
@@ -534,4 +559,6 @@ def oracle_queries() -> dict[str, str]:
         "approx_distinct_loans_by_year": APPROX_DISTINCT_LOANS_BY_YEAR_SQL,
         "write_declared_table": WRITE_DECLARED_TABLE_SQL,
         "publish_declared_tables": PUBLISH_DECLARED_TABLES_SQL,
+        "loan_age_delinquency_curve": LOAN_AGE_DELINQUENCY_CURVE_SQL,
+        "servicer_transfer_audit": SERVICER_TRANSFER_AUDIT_SQL,
     }

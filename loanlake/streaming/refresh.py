@@ -80,16 +80,15 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, archive_dir: str
     and the republished tables come out identical.
     """
     stage_dir = f"{checkpoint_root}/staged"
-    text_query = (
+    queries = [
         landed_lines_stream(spark, landing_dir, max_files_per_trigger).writeStream
         .foreachBatch(lambda df, batch_id: stage_lines(df, batch_id, "text", out_dir, stage_dir))
         .option("checkpointLocation", f"{checkpoint_root}/text_stream")
         .trigger(availableNow=True)
         .start()
-    )
-    text_query.awaitTermination()
+    ]
     if archive_dir:
-        archive_query = (
+        queries.append(
             expand_archive_stream(archive_stream(spark, archive_dir, max_files_per_trigger))
             .writeStream
             .foreachBatch(lambda df, batch_id: stage_lines(archive_feed_lines(df), batch_id, "archive",
@@ -98,7 +97,10 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, archive_dir: str
             .trigger(availableNow=True)
             .start()
         )
-        archive_query.awaitTermination()
+    for query in queries:  # both streams run side by side; wait for both to catch up
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
     return publish_contracts(spark, out_dir, stage_dir)
 
 

@@ -72,6 +72,8 @@ JOBS = {
     "approx_distinct_loans_by_year": origination.approx_distinct_loans_by_year,
     "write_declared_table": publish.write_declared_table,
     "publish_declared_tables": publish.publish_declared_tables,
+    "loan_age_delinquency_curve": performance.loan_age_delinquency_curve,
+    "servicer_transfer_audit": performance.servicer_transfer_audit,
 }
 STREAMED = {"stream_latest_loan_status", "stream_quarantine_lines"}
 NAMES = sorted(n for n in oracle_queries() if n not in STREAMED)
