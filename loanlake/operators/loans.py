@@ -1,9 +1,9 @@
 """Per-loan views that combine a loan's monthly rows or join both feeds.
 
-Per-loan aggregates group on (agency_id, loan_seq_no). A loan has tens to a
-few hundred monthly rows, so these groups are small; where two aggregation
-steps share that key, the rows are hash-partitioned on it once and both steps
-run without a second shuffle.
+Per-loan aggregates group on (agency_id, loan_seq_no). Every aggregation
+combines partially on the map side before its shuffle, so even a loan key
+that repeats on a large share of all rows (a hot duplicate) reaches the
+reducers already collapsed to one row per task, or per month.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def loan_history_summary(performance: DataFrame) -> DataFrame:
         delinquency_level_col("cur_delinquency").alias("level"),
         trimmed_code_col("zero_balance_code").alias("code"),
     )
-    per_month = dated.repartition(*LOAN_KEY).groupBy(*LOAN_KEY, "month").agg(
+    per_month = dated.groupBy(*LOAN_KEY, "month").agg(
         F.max("level").alias("level"), F.max("code").alias("code")
     )
     per_loan = per_month.groupBy(*LOAN_KEY).agg(
@@ -125,16 +125,16 @@ def loan_month_enriched(performance: DataFrame, contracts: DataFrame) -> DataFra
 def vintage_termination_rates(contracts: DataFrame, performance: DataFrame) -> DataFrame:
     """Share of each vintage's loans that ended with each zero-balance code.
 
-    Both sides are hash-partitioned on the loan key before their distinct
-    step, so the distinct and the join that follows share one shuffle per side.
+    Both sides are de-duplicated first (combining map-side), so the join sees
+    at most one row per loan and vintage or code.
     """
     vintages = contracts.filter(F.col("loan_seq_no").isNotNull()).select(
         *LOAN_KEY, "originate_year"
-    ).repartition(*LOAN_KEY).distinct()
+    ).distinct()
     originated = vintages.groupBy("agency_id", "originate_year").agg(F.count(F.lit(1)).alias("originated"))
     ended = performance.select(*LOAN_KEY, trimmed_code_col("zero_balance_code").alias("zero_balance_code")).filter(
         F.col("zero_balance_code").isNotNull() & F.col("loan_seq_no").isNotNull()
-    ).repartition(*LOAN_KEY).distinct()
+    ).distinct()
     per_vintage = vintages.join(ended, on=LOAN_KEY).groupBy("agency_id", "originate_year", "zero_balance_code").agg(
         F.count(F.lit(1)).alias("ended")
     )

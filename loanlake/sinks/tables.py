@@ -82,16 +82,20 @@ def write_declared_parquet(df: DataFrame, schema: T.StructType, path: str) -> No
 
 
 def write_partitioned(df: DataFrame, path: str, partition_columns: list[str], salt_column: str | None = None,
-                      files_per_partition: int = 4) -> None:
+                      spread: int | None = None) -> None:
     """Write Parquet partitioned by `partition_columns`, replacing only the partitions written.
 
-    Rows are first spread over (partition values, hash of `salt_column` mod
-    files_per_partition), so each output partition is written by a few tasks
-    instead of every task, and a large partition is still split across tasks.
+    With a `salt_column`, rows are first shuffled on (partition values, hash
+    of the salt column mod `spread`), `spread` defaulting to the session's
+    shuffle partition count. Each output partition is then written by at most
+    `spread` tasks instead of by every task (bounding the file count), and a
+    partition holding a large share of the rows is still split across that
+    many tasks, since the salt scales with the shuffle width.
     """
     if salt_column is not None:
-        salt = F.pmod(F.xxhash64(salt_column), F.lit(files_per_partition))
-        df = df.repartition(*[F.col(c) for c in partition_columns], salt)
+        width = spread or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salt = F.pmod(F.xxhash64(salt_column), F.lit(width))
+        df = df.repartition(width, *[F.col(c) for c in partition_columns], salt)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_columns).parquet(path))
 
