@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.archives import ARCHIVE_LINE_SCHEMA, _expand
+from ..sources.archives import ARCHIVE_LINE_SCHEMA, expand_archive_batches
 from ..sources.lines import LINE_COLUMNS
 
 
@@ -59,4 +59,4 @@ def archive_stream(spark: SparkSession, archive_dir: str, max_files_per_trigger:
 
 def expand_archive_stream(archives: DataFrame) -> DataFrame:
     """Archive stream expanded into (archive, member, line_no, line, modification_time) on the executors."""
-    return archives.select("path", "content", "modification_time").mapInPandas(_expand, ARCHIVE_LINE_SCHEMA)
+    return archives.select("path", "content", "modification_time").mapInPandas(expand_archive_batches, ARCHIVE_LINE_SCHEMA)

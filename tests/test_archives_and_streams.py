@@ -159,3 +159,30 @@ def test_streamed_archive_landing_lands_each_archive_once(spark, scratch):
     third = {(r["member"]): (r["archives"], r["line_count"]) for r in status.land_archives_continuously(spark, *args).collect()}
     assert third == second
     assert zipfile.is_zipfile(arrive / "historical_data1_Q12005_001.zip")
+
+
+def test_landed_text_files_give_the_same_contracts(spark, scratch):
+    from fixtures import FILES
+
+    from loanlake.feeds import ORIGINATION_FEEDS
+    from loanlake.operators.contract import build_loan_contract
+    from loanlake.sources.lines import feed_lines, read_landed_text
+
+    root = Path(scratch) / "landed_text"
+    for table, lines in golden_lines().items():
+        _land(root / table, FILES[table], lines + ["a|b\r"], 1_140_000_000)
+    landed = read_landed_text(spark, str(root))
+    assert landed.filter("line = 'a|b\r'").count() == 4
+    from_text = build_loan_contract({feed: feed_lines(landed, feed) for feed in ORIGINATION_FEEDS})
+    folder = write_tables(f"{scratch}/landed_table", golden_lines())
+    assert multiset_difference(spark_rows(from_text),
+                               spark_rows(origination.build_loan_contract(spark, folder))) == []
+
+
+def test_split_fields_round_trip(spark, scratch):
+    lines = golden_lines()
+    lines["fannie_acq_lines"] += ["", "|", "a,b,c", '"x|y"', "é|é|é"]
+    folder = write_tables(f"{scratch}/round_trip", lines)
+    rows = audits.scan_delimited(spark, folder).collect()
+    assert sorted("|".join(r["fields"]) for r in rows) == sorted(lines["fannie_acq_lines"])
+    assert sorted(len(r["fields"]) for r in rows)[:3] == [1, 1, 2]
