@@ -12,7 +12,14 @@ from ..operators.conform import conform_monthly_performance as conform_monthly_r
 from ..operators.conform import conform_msa_mapping as conform_msa_rows
 from ..operators.layout import bind_layout
 from ..operators.unions import checked_union
-from .inputs import contracts_before_imputation, loan_contract, loan_performance, msa_lookup, origination_lines, performance_lines
+from .inputs import (
+    contracts_before_imputation,
+    loan_contract,
+    loan_performance,
+    msa_lookup,
+    origination_lines,
+    performance_lines,
+)
 
 
 def _per_feed(spark: SparkSession, data_dir: str, fn) -> DataFrame:

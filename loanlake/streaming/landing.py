@@ -59,4 +59,5 @@ def archive_stream(spark: SparkSession, archive_dir: str, max_files_per_trigger:
 
 def expand_archive_stream(archives: DataFrame) -> DataFrame:
     """Archive stream expanded into (archive, member, line_no, line, modification_time) on the executors."""
-    return archives.select("path", "content", "modification_time").mapInPandas(expand_archive_batches, ARCHIVE_LINE_SCHEMA)
+    rows = archives.select("path", "content", "modification_time")
+    return rows.mapInPandas(expand_archive_batches, ARCHIVE_LINE_SCHEMA)

@@ -49,12 +49,10 @@ def stage_lines(lines: DataFrame, batch_id: int, source: str, out_dir: str, stag
         by_feed = {feed: feed_lines(lines, feed) for feed in ALL_FEEDS}
         write_parquet_table(reduce(DataFrame.unionByName, [rejected_lines(x, f) for f, x in by_feed.items()]),
                             f"{out_dir}/quarantine/{folder}")
-        write_parquet_table(
-            reduce(DataFrame.unionByName, [contract_base(x, f) for f, x in by_feed.items() if f.kind == ORIGINATION]),
-            f"{stage_dir}/contract_rows/{folder}")
-        write_parquet_table(
-            reduce(DataFrame.unionByName, [performance_rows(x, f) for f, x in by_feed.items() if f.kind == PERFORMANCE]),
-            f"{out_dir}/loan_performance/{folder}")
+        contracts = [contract_base(x, f) for f, x in by_feed.items() if f.kind == ORIGINATION]
+        write_parquet_table(reduce(DataFrame.unionByName, contracts), f"{stage_dir}/contract_rows/{folder}")
+        monthly = [performance_rows(x, f) for f, x in by_feed.items() if f.kind == PERFORMANCE]
+        write_parquet_table(reduce(DataFrame.unionByName, monthly), f"{out_dir}/loan_performance/{folder}")
     finally:
         lines.unpersist()
 

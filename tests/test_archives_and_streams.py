@@ -186,3 +186,16 @@ def test_split_fields_round_trip(spark, scratch):
     rows = audits.scan_delimited(spark, folder).collect()
     assert sorted("|".join(r["fields"]) for r in rows) == sorted(lines["fannie_acq_lines"])
     assert sorted(len(r["fields"]) for r in rows)[:3] == [1, 1, 2]
+
+
+def test_dashboard_series_reads_the_published_summary(spark, scratch):
+    folder = write_tables(f"{scratch}/dashboard", golden_lines())
+    out = f"{scratch}/dashboard_out"
+    series = publish.dashboard_rate_series(spark, folder, out).collect()
+    assert [r["originate_year"] for r in series] == [2005, 2006, 2007, None]
+    expected = {r["originate_year"]: r["avg_interest_rate"] for r in origination.rate_series(spark, folder).collect()}
+    for r in series:
+        want = expected[r["originate_year"]]
+        assert (r["avg_interest_rate"] is None) == (want is None)
+        if want is not None:
+            assert abs(r["avg_interest_rate"] - want) <= 5e-7
