@@ -107,17 +107,24 @@ def contract_base(lines: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> D
     return bound.selectExpr(*[quoted(c) for c in keep], *[f"{exprs[c]} AS {c}" for c in CONTRACT_COLUMNS])
 
 
+def _every_agency(per_agency: DataFrame) -> DataFrame:
+    """One row per known agency id, agencies without rows getting a null median and 0 scores."""
+    agencies = per_agency.sparkSession.createDataFrame([(a,) for a in sorted(AGENCY_IDS.values())], "agency_id string")
+    joined = agencies.join(per_agency, on="agency_id", how="left")
+    return joined.select("agency_id", "median_score", F.coalesce("scored", F.lit(0)).cast("long").alias("scored"))
+
+
 def median_credit_score(contracts: DataFrame) -> DataFrame:
     """Lower median of known scores per agency: (agency_id, median_score, scored)."""
-    return exact_lower_quantile(contracts, ["agency_id"], "credit_score")
+    return _every_agency(exact_lower_quantile(contracts, ["agency_id"], "credit_score"))
 
 
 def median_credit_score_approx(contracts: DataFrame, accuracy: int = 1000) -> DataFrame:
     """One-pass approximate median per agency (rank error at most n / accuracy) and exact n."""
-    return contracts.groupBy("agency_id").agg(
+    return _every_agency(contracts.groupBy("agency_id").agg(
         F.percentile_approx(F.col("credit_score").cast("int"), 0.5, accuracy).cast("int").alias("median_score"),
         F.count("credit_score").alias("scored"),
-    )
+    ))
 
 
 def impute_credit_score(contracts: DataFrame, medians: DataFrame | None = None,

@@ -200,7 +200,9 @@ SELECT agency_id, originate_year, CAST(quantile_disc(credit_score, 0.5) AS INTEG
   count(credit_score) AS scored FROM base GROUP BY ALL
 """
 
-MEDIAN_CREDIT_SCORE_SQL = f"WITH base AS ({CONTRACT_BASE}) {MEDIANS}"
+MEDIAN_CREDIT_SCORE_SQL = (f"WITH base AS ({CONTRACT_BASE}), m AS ({MEDIANS}) "
+                           "SELECT a.agency_id, m.median_score, coalesce(m.scored, 0) AS scored "
+                           "FROM (VALUES ('0'), ('1')) a(agency_id) LEFT JOIN m USING (agency_id)")
 
 IMPUTE_CREDIT_SCORE_SQL = (f"SELECT loan_seq_no, agency_id, raw_score, credit_score, raw_score IS NULL AS imputed "
                            f"FROM ({CONTRACT})")

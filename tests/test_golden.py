@@ -111,3 +111,12 @@ def test_blank_scores_of_one_agency_stay_null(spark, scratch):
     scores = {r["loan_seq_no"]: r["credit_score"] for r in origination.build_loan_contract(spark, folder).collect()}
     assert scores["N1"] is None and scores["N2"] is None
     assert scores["F2"] == 700
+
+
+def test_agency_without_lines_still_has_a_median_row(spark, scratch):
+    lines = golden_lines()
+    lines["fannie_acq_lines"] = []
+    folder = write_tables(f"{scratch}/no_fannie", lines)
+    got = {r["agency_id"]: (r["median_score"], r["scored"])
+           for r in origination.median_credit_score(spark, folder).collect()}
+    assert got == {"0": (700, 3), "1": (None, 0)}
