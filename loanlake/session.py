@@ -50,10 +50,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:  # no direct cluster context (Spark Connect): fall back to the warehouse
+            configured = None
     if not configured:
         configured = f"{warehouse_dir(spark)}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(configured)
+        try:
+            spark.sparkContext.setCheckpointDir(configured)
+        except Exception:
+            pass
     return configured.rstrip("/")
 
 

@@ -29,10 +29,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     would otherwise be parsed by a single task; a round-robin repartition of
     its raw lines lets every core parse a share.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without direct access to the cluster context (Spark Connect)
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_line_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
