@@ -116,7 +116,8 @@ def _every_agency(per_agency: DataFrame) -> DataFrame:
 
 def median_credit_score(contracts: DataFrame) -> DataFrame:
     """Lower median of known scores per agency: (agency_id, median_score, scored)."""
-    return _every_agency(exact_lower_quantile(contracts, ["agency_id"], "credit_score"))
+    return _every_agency(exact_lower_quantile(contracts, ["agency_id"], "credit_score",
+                                              include_empty_groups=False))
 
 
 def median_credit_score_approx(contracts: DataFrame, accuracy: int = 1000) -> DataFrame:
