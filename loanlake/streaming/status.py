@@ -5,7 +5,8 @@
   restatements simply compete in the same max, so a re-delivered month that
   lands a year later replaces the earlier row. Updated loans of every
   micro-batch are written to their own folder; the current table is the max
-  over those folders, which equals the state.
+  over those folders, which equals the state. Every so often that max is
+  written as a snapshot, and readers start from the latest snapshot.
 * line validation: every arriving line is accepted or quarantined by the
   width rule, each micro-batch written once to folders named by batch id.
 * archive landing: arriving archives are expanded on the executors and their
@@ -65,16 +66,52 @@ def _status_table(updates: DataFrame) -> DataFrame:
     )
 
 
+def _child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete (written to the end) sub-folders of `path`, via the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = []
+    for status in fs.listStatus(folder):
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            names.append(status.getPath().getName())
+    return names
+
+
+def _status_sources(spark: SparkSession, out_dir: str) -> tuple[list[str], int | None, list[int]]:
+    """Folders holding the current state: latest snapshot (if any) and the update batches after it."""
+    snapshots = sorted(int(n) for n in _child_folders(spark, f"{out_dir}/status_snapshots") if n.isdigit())
+    latest = snapshots[-1] if snapshots else None
+    batches = sorted(int(n) for n in _child_folders(spark, f"{out_dir}/status_updates") if n.isdigit())
+    newer = [b for b in batches if latest is None or b > latest]
+    paths = ([f"{out_dir}/status_snapshots/{latest:08d}"] if latest is not None else [])
+    paths += [f"{out_dir}/status_updates/{b:08d}" for b in newer]
+    return paths, latest, newer
+
+
+def _read_updates(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], STATUS_UPDATES_SCHEMA)
+    return spark.read.schema(STATUS_UPDATES_SCHEMA).parquet(*paths)
+
+
 def read_latest_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained latest-status table."""
-    updates = spark.read.schema(STATUS_UPDATES_SCHEMA).option("recursiveFileLookup", "true").parquet(
-        f"{out_dir}/status_updates")
-    return _status_table(updates)
+    """The maintained latest-status table: the latest snapshot folded with the update batches after it."""
+    paths, _, _ = _status_sources(spark, out_dir)
+    return _status_table(_read_updates(spark, paths))
 
 
 def maintain_latest_status(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_root: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Fold newly landed performance files into each loan's latest status; return the current table."""
+                           max_files_per_trigger: int | None = None, snapshot_every: int = 16) -> DataFrame:
+    """Fold newly landed performance files into each loan's latest status; return the current table.
+
+    Once `snapshot_every` update batches have piled up after the latest
+    snapshot, the current state is written as a new snapshot named by the
+    last batch it covers; readers then start from it, so reading the table
+    costs one snapshot plus a bounded number of batches.
+    """
     updates = _status_rows(landed_lines_stream(spark, landing_dir, max_files_per_trigger))
     state = updates.groupBy(*LOAN_KEY).agg(F.max("s").alias("s"))
     _run(
@@ -84,6 +121,10 @@ def maintain_latest_status(spark: SparkSession, landing_dir: str, out_dir: str,
         .trigger(availableNow=True)
         .start()
     )
+    paths, _, newer = _status_sources(spark, out_dir)
+    if len(newer) >= snapshot_every:
+        folded = _read_updates(spark, paths).groupBy(*LOAN_KEY).agg(F.max("s").alias("s"))
+        write_parquet_table(folded, f"{out_dir}/status_snapshots/{newer[-1]:08d}")
     return read_latest_status(spark, out_dir)
 
 

@@ -199,3 +199,19 @@ def test_dashboard_series_reads_the_published_summary(spark, scratch):
         assert (r["avg_interest_rate"] is None) == (want is None)
         if want is not None:
             assert abs(r["avg_interest_rate"] - want) <= 5e-7
+
+
+def test_latest_status_snapshots_give_the_same_table(spark, scratch):
+    root = Path(scratch) / "status_snapshots"
+    landing = root / "landing"
+    results = {}
+    for every in (1, 100):
+        out, ckpt = str(root / f"out{every}"), str(root / f"ckpt{every}")
+        for i, line in enumerate(FREDDIE_PERFORMANCE_LINES + [FREDDIE_PERFORMANCE_LINES[1].replace("|0|X|", "|7.5|X|")]):
+            _land(landing / f"w{every}", f"historical_data1_time_Q{i + 1}2005.txt", [line], 1_140_000_000 + i)
+            table = status.maintain_latest_status(spark, str(landing / f"w{every}"), out, ckpt, snapshot_every=every)
+        results[every] = spark_rows(table)
+        if every == 1:
+            assert os.path.isdir(f"{out}/status_snapshots")
+    assert results[1] == results[100]
+    assert [(r[1], r[4]) for r in results[1]] == [("F1", 7.5)]
