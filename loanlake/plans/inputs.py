@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..feeds import ORIGINATION_FEEDS, PERFORMANCE_FEEDS, Feed
+from ..feeds import MSA_LOOKUP_COLUMNS, ORIGINATION_FEEDS, PERFORMANCE_FEEDS, Feed
 from ..operators.contract import build_loan_contract, contract_rows
 from ..operators.performance import build_loan_performance
 from ..sources.lines import read_line_table
@@ -32,4 +32,6 @@ def loan_performance(spark: SparkSession, data_dir: str, keep: tuple[str, ...] =
 
 
 def msa_lookup(spark: SparkSession, data_dir: str, table: str = "msa_county_map") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """The raw metro-area to county lookup: eleven text columns as received."""
+    schema = ", ".join(f"{name} string" for name in MSA_LOOKUP_COLUMNS)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")

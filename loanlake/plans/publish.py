@@ -39,7 +39,7 @@ from ..sinks.tables import (
     write_partitioned,
 )
 from ..sources.archives import archive_feed_lines, read_release_table, scan_zip_archives
-from ..sources.lines import LINE_COLUMNS, feed_lines, read_line_table
+from ..sources.lines import LINE_COLUMNS, LINE_TABLE_SCHEMA, feed_lines, read_line_table
 from .inputs import loan_contract, loan_performance
 from .origination import avg_rate_by_year, conform_loan_contract
 from .performance import conform_monthly_performance, conform_msa_mapping
@@ -90,7 +90,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     stage = job_folder(checkpoint_dir(spark), "full_refresh_stage", data_dir)
     write_parquet_table(archive_feed_lines(scan_zip_archives(read_release_table(spark, data_dir))),
                         f"{stage}/archive_lines")
-    archived = read_parquet_table(spark, f"{stage}/archive_lines").select(*LINE_COLUMNS)
+    archived = spark.read.schema(LINE_TABLE_SCHEMA).parquet(f"{stage}/archive_lines").select(*LINE_COLUMNS)
     lines_by_feed = {
         feed: read_line_table(spark, data_dir, feed).unionByName(feed_lines(archived, feed)) for feed in ALL_FEEDS
     }

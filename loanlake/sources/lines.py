@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from ..feeds import ALL_FEEDS, Feed
 
 LINE_COLUMNS = ("file_name", "landed_at", "line")
+# Declared up front so opening a table needs no schema-inference job.
+LINE_TABLE_SCHEMA = "file_name string, landed_at timestamp, line string"
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
@@ -39,7 +41,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 def read_line_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Landed lines of one feed from its Parquet table `<data_dir>/<table>.parquet`."""
-    return spread_small_input(spark.read.parquet(f"{data_dir}/{feed.table}.parquet").select(*LINE_COLUMNS))
+    table = spark.read.schema(LINE_TABLE_SCHEMA).parquet(f"{data_dir}/{feed.table}.parquet")
+    return spread_small_input(table.select(*LINE_COLUMNS))
 
 
 def read_landed_text(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:
