@@ -90,12 +90,14 @@ def write_partitioned(df: DataFrame, path: str, partition_columns: list[str], sa
     shuffle partition count. Each output partition is then written by at most
     `spread` tasks instead of by every task (bounding the file count), and a
     partition holding a large share of the rows is still split across that
-    many tasks, since the salt scales with the shuffle width.
+    many tasks, since the salt scales with the shuffle width. The shuffle
+    width itself is left to adaptive execution, which merges small shuffle
+    partitions, so small inputs are not written as thousands of tiny files.
     """
     if salt_column is not None:
         width = spread or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salt = F.pmod(F.xxhash64(salt_column), F.lit(width))
-        df = df.repartition(width, *[F.col(c) for c in partition_columns], salt)
+        df = df.repartition(*[F.col(c) for c in partition_columns], salt)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_columns).parquet(path))
 
