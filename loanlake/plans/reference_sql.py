@@ -387,7 +387,7 @@ METRO_NAMES = (f"SELECT {integer('cbsa_code')} AS code, min(cbsa_name) AS cbsa_n
 
 DELINQUENCY_BY_METRO_SQL = f"""
 WITH r AS (SELECT {integer('msa')} AS cbsa_code, report_period_year, {DELINQUENT} AS late FROM ({_FANNIE_PERF_EXTRA})),
-g AS (SELECT cbsa_code, report_period_year, count(*) AS rows, sum(CAST(late AS BIGINT)) AS delinquent_rows
+g AS (SELECT cbsa_code, report_period_year, count(*) AS rows, CAST(sum(CAST(late AS INTEGER)) AS BIGINT) AS delinquent_rows
       FROM r GROUP BY ALL)
 SELECT g.cbsa_code, g.report_period_year, n.cbsa_name, g.rows, g.delinquent_rows
 FROM g LEFT JOIN ({METRO_NAMES}) n ON g.cbsa_code = n.code
