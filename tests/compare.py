@@ -18,6 +18,23 @@ def duckdb_over(data_dir: str, tables: list[str]) -> duckdb.DuckDBPyConnection:
     return con
 
 
+# Spark type names and the DuckDB types that hold the same values.
+DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "date": "DATE",
+                "boolean": "BOOLEAN", "array<string>": "VARCHAR[]", "decimal(18,6)": "DECIMAL(18,6)"}
+
+
+def type_mismatches(spark_schema, duck_types) -> list[tuple[str, str, str]]:
+    """Columns whose Spark type and DuckDB type differ (timestamps match either DuckDB form)."""
+    out = []
+    for field, duck in zip(spark_schema.fields, duck_types):
+        spark_type = field.dataType.simpleString()
+        if spark_type == "timestamp" and str(duck).startswith("TIMESTAMP"):
+            continue
+        if DUCKDB_TYPES.get(spark_type, spark_type) != str(duck):
+            out.append((field.name, spark_type, str(duck)))
+    return out
+
+
 def _norm(v):
     if v is None:
         return None

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from compare import duckdb_over, duck_rows, multiset_difference, spark_rows
+from compare import duck_rows, duckdb_over, multiset_difference, spark_rows, type_mismatches
 from conftest import ALL_TABLES
 
 from loanlake.plans import audits, origination, performance, publish
@@ -94,4 +94,5 @@ def test_job_matches_reference_sql(spark, data_root, name, folder):
     got = spark_rows(df)
     cols, want = duck_rows(con, oracle_queries()[name])
     assert list(df.columns) == cols
+    assert type_mismatches(df.schema, con.sql(oracle_queries()[name]).types) == []
     assert multiset_difference(got, want) == []
