@@ -215,3 +215,30 @@ def test_latest_status_snapshots_give_the_same_table(spark, scratch):
             assert os.path.isdir(f"{out}/status_snapshots")
     assert results[1] == results[100]
     assert [(r[1], r[4]) for r in results[1]] == [("F1", 7.5)]
+
+
+def test_incremental_tables_equal_full_refresh_tables(spark, scratch, zipped_dir):
+    from fixtures import FILES
+
+    root = Path(scratch) / "incremental_vs_full"
+    landing, archive_landing = root / "landing", root / "archives"
+    plain = golden_lines()
+    for i, table in enumerate(("fannie_acq_lines", "fannie_perf_lines")):
+        _land(landing / table, FILES[table], plain[table], 1_140_000_000 + i)
+    archive = archive_landing / "freddie" / "delivery_000" / "historical_data1_Q12005.zip"
+    archive.parent.mkdir(parents=True)
+    archive.write_bytes(FREDDIE_ZIP)
+    out, ckpt = str(root / "out"), str(root / "ckpt")
+    refresh.incremental_refresh(spark, str(landing), str(archive_landing), out, ckpt, 1)
+    full_out = f"{scratch}/full_for_incremental"
+    publish.full_refresh(spark, zipped_dir, full_out)
+    for table in ("loan_contract", "avg_rate_us_by_year"):
+        a = spark_rows(spark.read.parquet(f"{out}/{table}"))
+        b = spark_rows(spark.read.parquet(f"{full_out}/{table}"))
+        assert multiset_difference(a, b) == [], table
+    inc_perf = spark_rows(refresh.read_published_performance(spark, out))
+    full_perf = spark_rows(spark.read.parquet(f"{full_out}/loan_performance"))
+    assert multiset_difference(inc_perf, full_perf) == []
+    inc_q = spark_rows(refresh.read_quarantine(spark, out))
+    full_q = spark_rows(spark.read.parquet(f"{full_out}/quarantine"))
+    assert multiset_difference(inc_q, full_q) == []
