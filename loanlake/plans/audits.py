@@ -27,8 +27,14 @@ def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.scan_delimited(read_line_table(spark, data_dir, FANNIE_ORIGINATION))
 
 
-def bind_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and file: lines, lines accepted by the layout and lines set aside."""
+def bind_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per feed and file: lines, lines accepted by the layout and lines set aside.
+
+    The lines set aside are kept, with their feed and file name, in a
+    `rejected` table under the job's folder.
+    """
+    target = out_dir or job_folder(warehouse_dir(spark), "bind_layout", data_dir)
+    write_parquet_table(malformed_lines(spark, data_dir), f"{target}/rejected")
     parts = [layout.layout_accounting(read_line_table(spark, data_dir, feed), feed) for feed in ALL_FEEDS]
     return reduce(DataFrame.unionByName, parts)
 
