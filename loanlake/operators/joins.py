@@ -39,11 +39,13 @@ def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: list[s
 
     A null key can never match, yet a shuffle join would still send every
     such row to one task; here they are unioned back with null right-hand
-    columns instead.
+    columns instead, and right-hand rows without a key are dropped before
+    the shuffle.
     """
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     right_types = {f.name: f.dataType for f in right.schema.fields}
-    matched = left.filter(has_key).join(right.select(*keys, *right_columns), on=keys, how="left")
+    keyed_right = right.filter(has_key).select(*keys, *right_columns)
+    matched = left.filter(has_key).join(keyed_right, on=keys, how="left")
     unmatched = left.filter(~has_key).withColumns(
         {c: F.lit(None).cast(right_types[c]) for c in right_columns}
     )
