@@ -1,0 +1 @@
+"""Text rules as Spark SQL expressions: numbers, months, codes and names."""

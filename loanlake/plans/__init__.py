@@ -1,0 +1 @@
+"""Runnable jobs, each a function (spark, data_dir) -> DataFrame."""
