@@ -458,8 +458,9 @@ UNION ALL
 SELECT p.agency_id, p.loan_seq_no, 'no_contract' AS side, p.n AS rows FROM p ANTI JOIN o USING (agency_id, loan_seq_no)
 """
 
-APPROX_DISTINCT_LOANS_BY_YEAR_SQL = (f"WITH base AS ({CONTRACT_BASE}) SELECT agency_id, originate_year, "
-                                     "count(DISTINCT loan_seq_no) AS loans_estimate FROM base GROUP BY ALL")
+# The exact distinct count an estimate is checked against (not an entry: an estimate has no fixed value).
+DISTINCT_LOANS_BY_YEAR_SQL = (f"WITH base AS ({CONTRACT_BASE}) SELECT agency_id, originate_year, "
+                              "count(DISTINCT loan_seq_no) AS loans FROM base GROUP BY ALL")
 
 WRITE_DECLARED_TABLE_SQL = (f"SELECT originate_year, CAST(avg_interest_rate AS DECIMAL(18,6)) AS avg_interest_rate, "
                             f"CAST(loan_count AS DECIMAL(18,6)) AS loan_count FROM ({AVG_RATE_BY_YEAR_SQL})")
@@ -558,7 +559,6 @@ def oracle_queries() -> dict[str, str]:
         "duplicate_key_audit": DUPLICATE_KEY_AUDIT_SQL,
         "duplicate_month_audit": DUPLICATE_MONTH_AUDIT_SQL,
         "orphan_loan_audit": ORPHAN_LOAN_AUDIT_SQL,
-        "approx_distinct_loans_by_year": APPROX_DISTINCT_LOANS_BY_YEAR_SQL,
         "write_declared_table": WRITE_DECLARED_TABLE_SQL,
         "publish_declared_tables": PUBLISH_DECLARED_TABLES_SQL,
         "loan_age_delinquency_curve": LOAN_AGE_DELINQUENCY_CURVE_SQL,

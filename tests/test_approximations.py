@@ -9,7 +9,7 @@ from compare import duckdb_over
 from conftest import ALL_TABLES
 
 from loanlake.plans import origination
-from loanlake.plans.reference_sql import CONTRACT_BASE
+from loanlake.plans.reference_sql import CONTRACT_BASE, DISTINCT_LOANS_BY_YEAR_SQL
 
 
 @pytest.fixture(scope="module")
@@ -61,8 +61,7 @@ def test_rate_quartiles_within_one_percent_rank(spark, sf_dir, con):
 
 def test_distinct_loan_estimates_within_five_percent(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    exact = duckdb_over(data_dir, ALL_TABLES).execute(
-        f"SELECT agency_id, originate_year, count(DISTINCT loan_seq_no) FROM ({CONTRACT_BASE}) GROUP BY ALL").fetchall()
+    exact = duckdb_over(data_dir, ALL_TABLES).execute(DISTINCT_LOANS_BY_YEAR_SQL).fetchall()
     want = {(a, y): n for a, y, n in exact}
     got = {(r["agency_id"], r["originate_year"]): r["loans_estimate"]
            for r in origination.approx_distinct_loans_by_year(spark, data_dir).collect()}

@@ -69,7 +69,6 @@ JOBS = {
     "duplicate_key_audit": audits.duplicate_key_audit,
     "duplicate_month_audit": audits.duplicate_month_audit,
     "orphan_loan_audit": audits.orphan_loan_audit,
-    "approx_distinct_loans_by_year": origination.approx_distinct_loans_by_year,
     "write_declared_table": publish.write_declared_table,
     "publish_declared_tables": publish.publish_declared_tables,
     "loan_age_delinquency_curve": performance.loan_age_delinquency_curve,
