@@ -45,6 +45,20 @@ def rate_summary(contracts: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(*keys, exact_mean("_total", "loan_count").alias("avg_interest_rate"), "loan_count")
 
 
+def rate_partials(contracts: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact partial sums behind a rate summary: (keys, rate_total, rate_count); they add up across batches."""
+    return contracts.groupBy(*keys).agg(
+        exact_sum("original_interest_rate").alias("rate_total"),
+        F.count("original_interest_rate").alias("rate_count"),
+    )
+
+
+def rate_summary_from_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """The rate summary from partial sums of any number of batches."""
+    agg = partials.groupBy(*keys).agg(F.sum("rate_total").alias("_total"), F.sum("rate_count").alias("loan_count"))
+    return agg.select(*keys, exact_mean("_total", "loan_count").alias("avg_interest_rate"), "loan_count")
+
+
 def avg_rate_by_year(contracts: DataFrame) -> DataFrame:
     """The published yearly summary: originate_year, avg_interest_rate, loan_count."""
     return rate_summary(contracts, ["originate_year"])

@@ -120,6 +120,17 @@ def median_credit_score(contracts: DataFrame) -> DataFrame:
                                               include_empty_groups=False))
 
 
+def score_histogram(contracts: DataFrame) -> DataFrame:
+    """(agency_id, credit_score, n): how many rows carry each raw score, null scores included."""
+    return contracts.groupBy("agency_id", "credit_score").agg(F.count(F.lit(1)).alias("n"))
+
+
+def median_from_histograms(histograms: DataFrame) -> DataFrame:
+    """The same medians as `median_credit_score`, from (agency_id, credit_score, n) histogram rows."""
+    return _every_agency(exact_lower_quantile(histograms, ["agency_id"], "credit_score",
+                                              include_empty_groups=False, weight="n"))
+
+
 def median_credit_score_approx(contracts: DataFrame, accuracy: int = 1000) -> DataFrame:
     """One-pass approximate median per agency (rank error at most n / accuracy) and exact n."""
     return _every_agency(contracts.groupBy("agency_id").agg(

@@ -7,7 +7,9 @@ parsed once and staged, in folders named by source and batch id:
     <out>/loan_performance/<source>-<batch>  published monthly rows
     <out>/quarantine/<source>-<batch>        lines of the wrong width
 
-A batch that is re-run after a failure has the same id and the same files,
+Beside the contract rows each batch stages its credit-score histogram and
+exact partial rate sums, so medians and the yearly summary are computed from
+small tables. A batch that is re-run after a failure has the same id and the same files,
 and its folders are overwritten, so staging is exactly-once. Performance rows
 depend on nothing but their own line, so they are published as they arrive.
 Credit-score imputation depends on every contract row of the agency, so after
@@ -30,7 +32,13 @@ from ..feeds import (
     RATE_SUMMARY_DECLARED,
 )
 from ..operators import analytics
-from ..operators.contract import CONTRACT_COLUMNS, contract_base, impute_credit_score
+from ..operators.contract import (
+    CONTRACT_COLUMNS,
+    contract_base,
+    impute_credit_score,
+    median_from_histograms,
+    score_histogram,
+)
 from ..operators.layout import rejected_lines
 from ..operators.performance import performance_rows
 from ..sinks.tables import write_declared_parquet, write_parquet_table
@@ -39,6 +47,8 @@ from ..sources.lines import feed_lines
 from .landing import archive_stream, expand_archive_stream, landed_lines_stream
 
 QUARANTINE_SCHEMA = "feed string, file_name string, line string, width int, expected int"
+HISTOGRAM_SCHEMA = "agency_id string, credit_score int, n bigint"
+RATE_PARTIALS_SCHEMA = "originate_year int, rate_total decimal(38,10), rate_count bigint"
 
 
 def stage_lines(lines: DataFrame, batch_id: int, source: str, out_dir: str, stage_dir: str) -> None:
@@ -49,8 +59,12 @@ def stage_lines(lines: DataFrame, batch_id: int, source: str, out_dir: str, stag
         by_feed = {feed: feed_lines(lines, feed) for feed in ALL_FEEDS}
         write_parquet_table(reduce(DataFrame.unionByName, [rejected_lines(x, f) for f, x in by_feed.items()]),
                             f"{out_dir}/quarantine/{folder}")
-        contracts = [contract_base(x, f) for f, x in by_feed.items() if f.kind == ORIGINATION]
-        write_parquet_table(reduce(DataFrame.unionByName, contracts), f"{stage_dir}/contract_rows/{folder}")
+        contracts = reduce(DataFrame.unionByName,
+                           [contract_base(x, f) for f, x in by_feed.items() if f.kind == ORIGINATION])
+        write_parquet_table(contracts, f"{stage_dir}/contract_rows/{folder}")
+        staged = _read_staged(lines.sparkSession, f"{stage_dir}/contract_rows/{folder}", LOAN_CONTRACT_SCHEMA)
+        write_parquet_table(score_histogram(staged), f"{stage_dir}/score_histograms/{folder}")
+        write_parquet_table(analytics.rate_partials(staged, ["originate_year"]), f"{stage_dir}/rate_partials/{folder}")
         monthly = [performance_rows(x, f) for f, x in by_feed.items() if f.kind == PERFORMANCE]
         write_parquet_table(reduce(DataFrame.unionByName, monthly), f"{out_dir}/loan_performance/{folder}")
     finally:
@@ -62,12 +76,20 @@ def _read_staged(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def publish_contracts(spark: SparkSession, out_dir: str, stage_dir: str) -> DataFrame:
-    """Rebuild loan_contract and the yearly summary from every staged contract row; return the summary."""
+    """Rebuild loan_contract and the yearly summary from the staged batches; return the summary.
+
+    Each batch also staged a score histogram and exact partial rate sums, so
+    the medians and the summary come from those small tables; only the
+    imputation itself reads every staged contract row.
+    """
+    histograms = _read_staged(spark, f"{stage_dir}/score_histograms", HISTOGRAM_SCHEMA)
+    medians = median_from_histograms(histograms)
     staged = _read_staged(spark, f"{stage_dir}/contract_rows", LOAN_CONTRACT_SCHEMA)
-    write_parquet_table(impute_credit_score(staged).select(*CONTRACT_COLUMNS), f"{out_dir}/loan_contract")
-    write_declared_parquet(analytics.avg_rate_by_year(staged), RATE_SUMMARY_DECLARED, f"{out_dir}/avg_rate_us_by_year")
-    published = spark.read.schema(LOAN_CONTRACT_SCHEMA).parquet(f"{out_dir}/loan_contract")
-    return analytics.avg_rate_by_year(published)
+    write_parquet_table(impute_credit_score(staged, medians).select(*CONTRACT_COLUMNS), f"{out_dir}/loan_contract")
+    partials = _read_staged(spark, f"{stage_dir}/rate_partials", RATE_PARTIALS_SCHEMA)
+    summary = analytics.rate_summary_from_partials(partials, ["originate_year"])
+    write_declared_parquet(summary, RATE_SUMMARY_DECLARED, f"{out_dir}/avg_rate_us_by_year")
+    return summary
 
 
 def incremental_refresh(spark: SparkSession, landing_dir: str, archive_dir: str | None, out_dir: str,

@@ -132,3 +132,14 @@ def test_unknown_agency_is_an_error(spark):
 
     with pytest.raises(ValueError):
         tag_agency(spark.range(1), "ginnie")
+
+
+def test_quantile_of_a_histogram_equals_quantile_of_the_values(spark):
+    rng = random.Random(7)
+    rows = [(rng.choice(["a", "b"]), rng.choice([None, 640, 700, 720, 760, 9999, rng.randint(300, 850)]))
+            for _ in range(500)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    hist = df.groupBy("g", "v").count().withColumnRenamed("count", "n")
+    direct = exact_lower_quantile(df, ["g"], "v", 0.5, "m", "c", include_empty_groups=False).collect()
+    weighted = exact_lower_quantile(hist, ["g"], "v", 0.5, "m", "c", include_empty_groups=False, weight="n").collect()
+    assert sorted(map(tuple, direct)) == sorted(map(tuple, weighted))
