@@ -19,9 +19,9 @@ from ..feeds import MM_SLASH_YYYY, YYYYMM
 DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$"
 # An integer numeral with optional sign, surrounded by optional white space.
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
-# Month texts: yyyyMM and MM/yyyy, month 01 to 12, over the whole field.
-YYYYMM_TEXT = r"^([0-9]{4})(0[1-9]|1[0-2])$"
-MM_SLASH_YYYY_TEXT = r"^(0[1-9]|1[0-2])/([0-9]{4})$"
+# Month texts: yyyyMM and MM/yyyy, year 1000 to 9999, month 01 to 12, over the whole field.
+YYYYMM_TEXT = r"^([1-9][0-9]{3})(0[1-9]|1[0-2])$"
+MM_SLASH_YYYY_TEXT = r"^(0[1-9]|1[0-2])/([1-9][0-9]{3})$"
 
 
 def raw_literal(text: str) -> str:

@@ -22,8 +22,8 @@ from ..feeds import (
 # Text rules in DuckDB form (RE2 patterns; '' when a pattern does not match).
 DEC = r"'^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$'"
 INT = r"'^\s*([+-]?[0-9]+)\s*$'"
-YM = "'^([0-9]{4})(0[1-9]|1[0-2])$'"
-MY = "'^(0[1-9]|1[0-2])/([0-9]{4})$'"
+YM = "'^([1-9][0-9]{3})(0[1-9]|1[0-2])$'"
+MY = "'^(0[1-9]|1[0-2])/([1-9][0-9]{3})$'"
 SELLER = r"'(?i)^\s*wells?[\s._-]*fargo'"
 
 

@@ -143,3 +143,8 @@ def test_quantile_of_a_histogram_equals_quantile_of_the_values(spark):
     direct = exact_lower_quantile(df, ["g"], "v", 0.5, "m", "c", include_empty_groups=False).collect()
     weighted = exact_lower_quantile(hist, ["g"], "v", 0.5, "m", "c", include_empty_groups=False, weight="n").collect()
     assert sorted(map(tuple, direct)) == sorted(map(tuple, weighted))
+
+
+def test_year_zero_is_not_a_month(spark):
+    row = _one_column(spark, ["000012"]).select(F.expr(month_year("x", "yyyyMM"))).first()
+    assert row[0] is None
