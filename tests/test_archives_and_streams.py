@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zipfile
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -242,3 +243,25 @@ def test_incremental_tables_equal_full_refresh_tables(spark, scratch, zipped_dir
     inc_q = spark_rows(refresh.read_quarantine(spark, out))
     full_q = spark_rows(spark.read.parquet(f"{full_out}/quarantine"))
     assert multiset_difference(inc_q, full_q) == []
+
+
+def test_batch_rerun_after_a_crash_does_not_duplicate(spark, scratch):
+    from fixtures import FILES
+
+    root = Path(scratch) / "crash"
+    landing, out, ckpt = root / "landing", str(root / "out"), root / "ckpt"
+    for i, (table, lines) in enumerate(golden_lines().items()):
+        _land(landing / table, FILES[table], lines, 1_140_000_000 + i)
+    refresh.incremental_refresh(spark, str(landing), None, out, str(ckpt), 2)
+    before = {t: Counter(spark_rows(spark.read.parquet(f"{out}/{t}"))) for t in ("loan_contract",)}
+    perf_before = Counter(spark_rows(refresh.read_published_performance(spark, out)))
+    # Simulate a crash after the last batch wrote its folders but before its commit was recorded.
+    commits = sorted((ckpt / "text_stream" / "commits").iterdir(), key=lambda p: int(p.name) if p.name.isdigit() else -1)
+    last = [p for p in commits if p.name.isdigit()][-1]
+    last.unlink()
+    checksum = last.with_name(f".{last.name}.crc")
+    if checksum.exists():
+        checksum.unlink()
+    refresh.incremental_refresh(spark, str(landing), None, out, str(ckpt), 2)
+    assert Counter(spark_rows(spark.read.parquet(f"{out}/loan_contract"))) == before["loan_contract"]
+    assert Counter(spark_rows(refresh.read_published_performance(spark, out))) == perf_before
