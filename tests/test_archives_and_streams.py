@@ -265,3 +265,13 @@ def test_batch_rerun_after_a_crash_does_not_duplicate(spark, scratch):
     refresh.incremental_refresh(spark, str(landing), None, out, str(ckpt), 2)
     assert Counter(spark_rows(spark.read.parquet(f"{out}/loan_contract"))) == before["loan_contract"]
     assert Counter(spark_rows(refresh.read_published_performance(spark, out))) == perf_before
+
+
+def test_database_write_errors_propagate(spark):
+    from loanlake.sinks.tables import write_jdbc_overwrite
+
+    df = spark.createDataFrame([(2005, 5.5)], "originate_year int, avg_interest_rate double")
+    # An address no driver accepts: the write must fail loudly, not be skipped.
+    with pytest.raises(Exception, match="(?i)driver|jdbc"):
+        write_jdbc_overwrite(df, "jdbc:unknown-database://nowhere/none", "avg_rate_us_by_year",
+                             column_types="avg_interest_rate DECIMAL(18,6)")
