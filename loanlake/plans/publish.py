@@ -144,8 +144,7 @@ def write_partitioned_performance(spark: SparkSession, data_dir: str, out_dir: s
     """Publish monthly performance partitioned by agency_id and report_period_year; read it back."""
     out = out_dir or job_folder(warehouse_dir(spark), "write_partitioned_performance", data_dir)
     path = f"{out}/loan_performance"
-    write_partitioned(loan_performance(spark, data_dir), path, ["agency_id", "report_period_year"],
-                      salt_column="loan_seq_no")
+    write_partitioned(loan_performance(spark, data_dir), path, ["agency_id", "report_period_year"])
     return read_parquet_table(spark, path, LOAN_PERFORMANCE_SCHEMA).select(*LOAN_PERFORMANCE_SCHEMA.fieldNames())
 
 

@@ -81,24 +81,17 @@ def write_declared_parquet(df: DataFrame, schema: T.StructType, path: str) -> No
     write_parquet_table(conform_to(df, schema), path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_columns: list[str], salt_column: str | None = None,
-                      spread: int | None = None) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_columns: list[str]) -> None:
     """Write Parquet partitioned by `partition_columns`, replacing only the partitions written.
 
-    With a `salt_column`, rows are first shuffled on (partition values, hash
-    of the salt column mod `spread`), `spread` defaulting to the session's
-    shuffle partition count. Each output partition is then written by at most
-    `spread` tasks instead of by every task (bounding the file count), and a
-    partition holding a large share of the rows is still split across that
-    many tasks, since the salt scales with the shuffle width. The shuffle
-    width itself is left to adaptive execution, which merges small shuffle
-    partitions, so small inputs are not written as thousands of tiny files.
+    Rows are first rebalanced on the partition columns (Spark's REBALANCE
+    hint): each partition folder is written by few tasks, so the file count
+    stays bounded, and adaptive execution splits a partition holding a large
+    share of the rows across several tasks by size and merges small ones, so
+    a hot year neither lands in one task nor leaves thousands of tiny files.
     """
-    if salt_column is not None:
-        width = spread or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64(salt_column), F.lit(width))
-        df = df.repartition(*[F.col(c) for c in partition_columns], salt)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    balanced = df.hint("rebalance", *partition_columns)
+    (balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_columns).parquet(path))
 
 
