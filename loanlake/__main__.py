@@ -1,6 +1,7 @@
 """Command line: run a job with spark-submit or `python -m loanlake`.
 
     python -m loanlake full-refresh --data /landed --out /warehouse/mortgage
+    python -m loanlake full-refresh-files --landing /landing/text --archives /landing/zip --out /warehouse/mortgage
     python -m loanlake incremental --landing /landing/text --archives /landing/zip \\
         --out /warehouse/mortgage --checkpoint /shared/checkpoints/mortgage
     python -m loanlake job seller_share_by_year --data /landed --out /reports/seller_share
@@ -36,6 +37,10 @@ def main(argv: list[str] | None = None) -> None:
     full = sub.add_parser("full-refresh", help="rebuild every published table from all landed data")
     full.add_argument("--data", required=True)
     full.add_argument("--out", required=True)
+    files = sub.add_parser("full-refresh-files", help="rebuild every published table from landed text and ZIP files")
+    files.add_argument("--landing", required=True)
+    files.add_argument("--archives")
+    files.add_argument("--out", required=True)
     inc = sub.add_parser("incremental", help="process newly landed files and republish")
     inc.add_argument("--landing", required=True)
     inc.add_argument("--archives")
@@ -56,6 +61,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "full-refresh":
         publish.full_refresh(spark, args.data, args.out).orderBy("originate_year").show(200, truncate=False)
+    elif args.command == "full-refresh-files":
+        summary = publish.full_refresh_from_files(spark, args.landing, args.archives, args.out)
+        summary.orderBy("originate_year").show(200, truncate=False)
     elif args.command == "incremental":
         summary = refresh.incremental_refresh(spark, args.landing, args.archives, args.out, args.checkpoint,
                                               args.files_per_trigger)

@@ -38,8 +38,8 @@ from ..sinks.tables import (
     write_parquet_table,
     write_partitioned,
 )
-from ..sources.archives import archive_feed_lines, read_release_table, scan_zip_archives
-from ..sources.lines import LINE_COLUMNS, LINE_TABLE_SCHEMA, feed_lines, read_line_table
+from ..sources.archives import archive_feed_lines, read_release_files, read_release_table, scan_zip_archives
+from ..sources.lines import LINE_COLUMNS, LINE_TABLE_SCHEMA, feed_lines, read_landed_text, read_line_table
 from .inputs import loan_contract, loan_performance
 from .origination import avg_rate_by_year, conform_loan_contract
 from .performance import conform_monthly_performance, conform_msa_mapping
@@ -97,6 +97,25 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return refresh_from_lines(spark, lines_by_feed, out, stage)
 
 
+def full_refresh_from_files(spark: SparkSession, landing_dir: str, archive_dir: str | None, out_dir: str,
+                            stage_dir: str | None = None) -> DataFrame:
+    """The full refresh over raw files: landed text files and ZIP releases in landing folders.
+
+    A text file's name decides its feed and its modification time is its
+    landing time; archives are read with the binary file source and expanded
+    once into a staged table, as in `full_refresh`.
+    """
+    stage = stage_dir or job_folder(checkpoint_dir(spark), "full_refresh_files_stage", out_dir)
+    landed = read_landed_text(spark, landing_dir)
+    if archive_dir:
+        write_parquet_table(archive_feed_lines(scan_zip_archives(read_release_files(spark, archive_dir))),
+                            f"{stage}/archive_lines")
+        archived = spark.read.schema(LINE_TABLE_SCHEMA).parquet(f"{stage}/archive_lines").select(*LINE_COLUMNS)
+        landed = landed.unionByName(archived)
+    lines_by_feed = {feed: feed_lines(landed, feed) for feed in ALL_FEEDS}
+    return refresh_from_lines(spark, lines_by_feed, out_dir, stage)
+
+
 def dashboard_rate_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The published yearly summary, read back in full, as the (year, rate) series in year order."""
     out = out_dir or _refresh_folder(spark, data_dir)

@@ -275,3 +275,23 @@ def test_database_write_errors_propagate(spark):
     with pytest.raises(Exception, match="(?i)driver|jdbc"):
         write_jdbc_overwrite(df, "jdbc:unknown-database://nowhere/none", "avg_rate_us_by_year",
                              column_types="avg_interest_rate DECIMAL(18,6)")
+
+
+def test_full_refresh_from_raw_files_equals_full_refresh_from_tables(spark, scratch, zipped_dir):
+    from fixtures import FILES
+
+    root = Path(scratch) / "raw_files"
+    plain = golden_lines()
+    for table in ("fannie_acq_lines", "fannie_perf_lines"):
+        _land(root / "landing" / table, FILES[table], plain[table], 1_141_214_400)
+    archive = root / "archives" / "freddie" / "delivery_000" / "historical_data1_Q12005.zip"
+    archive.parent.mkdir(parents=True)
+    archive.write_bytes(FREDDIE_ZIP)
+    (archive.parent / "MANIFEST.txt").write_text("release manifest\n")
+    from_files = publish.full_refresh_from_files(spark, str(root / "landing"), str(root / "archives"),
+                                                 str(root / "out"))
+    from_tables = publish.full_refresh(spark, zipped_dir, f"{scratch}/out_tables_for_files")
+    assert multiset_difference(spark_rows(from_files), spark_rows(from_tables)) == []
+    a = spark_rows(spark.read.parquet(str(root / "out" / "loan_contract")))
+    b = spark_rows(spark.read.parquet(f"{scratch}/out_tables_for_files/loan_contract"))
+    assert multiset_difference(a, b) == []
