@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.rolling import mixed, prefix_sums, span_hashes, text_blocks, utf8_bytes, window_hashes
+from loanlake.llm.rolling import text_blocks, window_hashes, word_hashes
 from loanlake.llm.staging import staged
 
 WINDOW_WORDS = 13
@@ -27,8 +27,6 @@ LEAST_SHARE = 20
 BENCHMARK_BLOCK_BYTES = 32_000_000
 FILTER_BITS = 22
 
-LOWERED = np.arange(256, dtype=np.uint8)
-LOWERED[65:91] += 32
 IS_WORD = np.zeros(256, bool)
 IS_WORD[48:58] = IS_WORD[97:123] = IS_WORD[128:] = True
 
@@ -36,26 +34,12 @@ MATCHES = "struct<n_words:bigint,spans:array<bigint>,items:array<string>>"
 MATCHES_ARROW = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.int64())), ("items", pa.list_(pa.string()))])
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, and the number of the first word of each text (and of the end)."""
-    content, bounds = utf8_bytes(texts)
-    content = LOWERED[content]
-    in_word = IS_WORD[content]
-    edges = np.diff(in_word.view(np.int8), prepend=0, append=0)
-    starts, ends = edges[:-1] == 1, edges[1:] == -1
-    inner = bounds[(bounds > 0) & (bounds < len(content))]
-    starts[inner], ends[inner - 1] = in_word[inner], in_word[inner - 1]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    hashes = span_hashes(prefix_sums(content.astype(np.uint64) + np.uint64(1)), starts, ends)
-    return hashes, np.searchsorted(starts, bounds)
-
-
 class BenchmarkWindows:
     """The windows of a block of benchmark items, by length, with the items that hold them."""
 
     def __init__(self, items: list[tuple[str, str]]):
         self.items = np.array([item for item, _ in items], dtype=object)
-        words, firsts = word_hashes(pa.array([text for _, text in items], pa.string()))
+        words, firsts = word_hashes(pa.array([text for _, text in items], pa.string()), IS_WORD)
         self.vocabulary = np.unique(words)
         codes = self.codes(words)
         counts = np.diff(firsts)
@@ -112,7 +96,7 @@ def occurrences(words: np.ndarray, firsts: np.ndarray, windows: BenchmarkWindows
 
 def match_block(texts: pa.Array, windows: BenchmarkWindows, earlier: list[dict | None]) -> list[dict]:
     """Per text: its number of words, the matched spans of words, and the items that matched."""
-    words, firsts = word_hashes(texts)
+    words, firsts = word_hashes(texts, IS_WORD)
     change = np.zeros(len(words) + 1, np.int64)
     found: dict[int, set[int]] = {}
     for starts, length, items in occurrences(words, firsts, windows):

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import byte_bpe, decontamination, secrets, sharding, token_lengths
+from loanlake.llm import (byte_bpe, decontamination, embedding_links, languages, near_duplicates, secrets, sharding,
+                          token_lengths)
 from loanlake.llm.staging import new_folder, staged
 
 N_SHARDS = 24
@@ -74,3 +75,24 @@ def match_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(match["items"]).cast("long").alias("n_items"),
         F.sha2(F.array_join(match["items"], ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(match).alias("contaminated"))
+
+
+def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that near-duplicate links connect; the first of each group is kept."""
+    return near_duplicates.near_duplicate_components(_table(spark, data_dir, "documents")).withColumn(
+        "kept", F.col("doc_id") == F.col("component_id"))
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of at least 0.9, whatever their labels."""
+    return embedding_links.link_vectors(_table(spark, data_dir, "embeddings")).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a third of them, drawn by id, takes no part in learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = languages.fit_language_model(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), languages.predicted_language(docs, model, F.col("text")).alias("p")).select(
+        "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))

@@ -9,6 +9,10 @@ import pyarrow as pa
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 
+#: Every byte, with the letters A to Z in lower case.
+LOWERED = np.arange(256, dtype=np.uint8)
+LOWERED[65:91] += 32
+
 
 def _powers(base: int, size: int) -> np.ndarray:
     powers = np.ones(size, np.uint64)
@@ -78,3 +82,18 @@ def text_blocks(texts: pa.Array, block_bytes: int = 1 << 22):
         stop = max(first + 1, int(np.searchsorted(bounds, bounds[first] + block_bytes, side="right")) - 1)
         yield texts.slice(first, stop - first)
         first = stop
+
+
+def word_hashes(texts: pa.Array, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, A to Z in lower case, and the number of the first word of each text and of
+    the end. A word is a run of those bytes that is_word marks."""
+    content, bounds = utf8_bytes(texts)
+    content = LOWERED[content]
+    in_word = is_word[content]
+    edges = np.diff(in_word.view(np.int8), prepend=0, append=0)
+    starts, ends = edges[:-1] == 1, edges[1:] == -1
+    inner = bounds[(bounds > 0) & (bounds < len(content))]
+    starts[inner], ends[inner - 1] = in_word[inner], in_word[inner - 1]
+    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    hashes = span_hashes(prefix_sums(content.astype(np.uint64) + np.uint64(1)), starts, ends)
+    return hashes, np.searchsorted(starts, bounds)
