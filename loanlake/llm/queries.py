@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import (byte_bpe, decontamination, embedding_links, languages, near_duplicates, secrets, sharding,
-                          token_lengths)
+from loanlake.llm import (byte_bpe, decontamination, embedding_links, languages, near_duplicates, page_text, secrets,
+                          sharding, token_lengths)
 from loanlake.llm.staging import new_folder, staged
 
 N_SHARDS = 24
@@ -96,3 +96,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.fit_language_model(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), languages.predicted_language(docs, model, F.col("text")).alias("p")).select(
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of all pages by their hosts' wrappers."""
+    pages = page_text.extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
