@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import (byte_bpe, decontamination, embedding_links, languages, near_duplicates, page_text, secrets,
-                          sharding, token_lengths)
+from loanlake.llm import (byte_bpe, decontamination, embedding_links, languages, near_duplicates, page_text, repeated_text,
+                          secrets, sharding, token_lengths)
 from loanlake.llm.staging import new_folder, staged
 
 N_SHARDS = 24
@@ -102,3 +102,9 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of all pages by their hosts' wrappers."""
     pages = page_text.extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from all documents every string of 400 bytes that occurs more than once, all copies of it."""
+    cut = repeated_text.without_repeats(_table(spark, data_dir, "documents"), keep_first=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -31,6 +31,7 @@ ENCODINGS = [
     ("base64", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+$",
      "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
+MASK = "[secret]"
 FALSE_DISCOVERY_RATE = 0.01
 P_STEPS_PER_DECADE = 10
 MAX_P_STEP = 300
@@ -155,6 +156,14 @@ def structured_from(tokens: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> di
     return {row["stratum"]: row["from"] for row in rows}
 
 
+def random_spans(tested: Column, limits: dict[str, int]) -> Column:
+    """The tested tokens that are not structured, as (start, kind_order, end, kind)."""
+    limit_of = F.create_map(*[F.lit(x) for pair in (limits or {"": 0}).items() for x in pair])
+    return F.transform(F.filter(tested, lambda t: t["p_step"] < F.element_at(limit_of, t["stratum"])), lambda t: F.struct(
+        t["start"].alias("start"), F.lit(len(KNOWN_KINDS)).alias("kind_order"), t["end"].alias("end"),
+        F.lit(RANDOM_KIND).alias("kind")))
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, and the arrays known and random of (start, kind_order, end, kind).
 
@@ -165,11 +174,33 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     scanned = staged(scanned.select("doc_id", "known", tested_tokens(F.col("text"), F.col("known")).alias("tested")),
                      "secret-scan")
     limits = structured_from(scanned.select(F.inline("tested")))
-    limit_of = F.create_map(*[F.lit(x) for pair in (limits or {"": 0}).items() for x in pair])
-    random = F.transform(F.filter("tested", lambda t: t["p_step"] < F.element_at(limit_of, t["stratum"])), lambda t: F.struct(
-        t["start"].alias("start"), F.lit(len(KNOWN_KINDS)).alias("kind_order"), t["end"].alias("end"),
-        F.lit(RANDOM_KIND).alias("kind")))
-    return scanned.select("doc_id", "known", random.alias("random"))
+    return scanned.select("doc_id", "known", random_spans(F.col("tested"), limits).alias("random"))
+
+
+def masked_text(text: Column, spans: Column) -> Column:
+    """The text with every stretch of spans (sorted by start) replaced by MASK."""
+    def add(state: Column, span: Column) -> Column:
+        between = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(MASK))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(
+            state["text"], F.when(span["start"] >= state["at"], between).otherwise(F.lit(""))).alias("text"))
+
+    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add, lambda state: F.concat(
+        state["text"], F.substring(text, state["at"] + 1, F.length(text))))
+
+
+def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """All documents, with their own columns, and their secrets masked.
+
+    The texts are read twice: once for the limits of the randomness tests, then to mask.
+    """
+    text, known = F.col(text_col), known_secret_spans(F.col(text_col))
+    tested = docs.where(text.rlike(RANDOM_TOKEN)).select(F.inline(tested_tokens(text, known)))
+    limits = structured_from(staged(tested, "tested-tokens"))
+    found = docs.withColumn("known_secrets", known)
+    found = found.withColumn("all_secrets", F.array_sort(F.concat(
+        "known_secrets", random_spans(tested_tokens(text, F.col("known_secrets")), limits))))
+    masked = F.when(F.size("all_secrets") > 0, masked_text(text, F.col("all_secrets"))).otherwise(text)
+    return found.withColumn(text_col, masked).select(docs.columns)
 
 
 def spans_text(spans: Column) -> Column:
