@@ -158,8 +158,8 @@ def _part(seed: int, parts: Column) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(seed)), parts)
 
 
-def confirmed_links(members: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all similar members (id, n_shingles, bits, shingles) of each group."""
+def confirmed_components(members: DataFrame) -> DataFrame:
+    """(node, component) of the members (id, n_shingles, bits, shingles) of all groups that link with another."""
     sizes = staged(members.groupBy("group").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"),
         F.count("*").alias("documents")), "group-sizes")
@@ -167,11 +167,13 @@ def confirmed_links(members: DataFrame) -> DataFrame:
     shared = _part(1, F.col("documents")) < SHARED_DOCUMENTS
     everywhere = F.when(shared & (F.col("blocks") > 1), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = members.withColumn("block", F.explode(F.coalesce(everywhere, F.array(_part(2, F.col("blocks"))))))
-    links = staged(_solved(placed, "group", "block").where("a <> b"), "confirmed-links")
-    split = members.where("blocks > 1")
-    if split.isEmpty():
-        return links
-    return links.unionByName(_links_between_blocks(split, connected_components(links)))
+    components = connected_components(_solved(placed, "group", "block"))
+    if sizes.where("blocks > 1").isEmpty():
+        return components
+    more = _links_between_blocks(members.where("blocks > 1"), components)
+    if more.isEmpty():
+        return components
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def _links_between_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -180,21 +182,21 @@ def _links_between_blocks(members: DataFrame, components: DataFrame) -> DataFram
     The largest component of a group is the main one. All other members are compared with each other and
     with the main component, block by block.
     """
-    members = members.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    counts = members.groupBy("group", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
-    main = counts.groupBy("group").agg(F.max_by("component", "n").alias("main"), F.sum("n").alias("all"), F.max("n").alias("largest"),
-                                       F.sum("s").alias("s")).where("all > largest").select(
-        "group", "main", F.greatest(F.ceil((F.col("all") - F.col("largest")) / BLOCK_DOCUMENTS), F.ceil(F.col("s") / BLOCK_SHINGLES)).alias("rest_blocks"))
-    members = members.join(staged(main, "main-components"), "group")
-    in_main = F.col("component") == F.col("main")
-    own = F.when(in_main, -1 - _part(3, F.col("blocks"))).otherwise(_part(4, F.col("rest_blocks")))
+    named = members.select("group", "id", "n_shingles").join(components.withColumnRenamed("node", "id"), "id", "left").select(
+        "group", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    counts = named.groupBy("group", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+    main = staged(counts.groupBy("group").agg(F.max_by("component", "n").alias("main"), F.sum("n").alias("all"),
+                                              F.max("n").alias("largest"), F.sum("s").alias("s")).where("all > largest").select(
+        "group", "main", F.greatest(F.ceil((F.col("all") - F.col("largest")) / BLOCK_DOCUMENTS),
+                                    F.ceil(F.col("s") / BLOCK_SHINGLES)).alias("rest_blocks")), "main-components")
+    rest = staged(named.join(main, "group").where("component <> main").select("group", "id", F.lit(True).alias("is_rest")), "rest-members")
+    members = members.join(main, "group").join(rest, ["group", "id"], "left")
     others = F.sequence(F.lit(0).cast("long"), F.col("rest_blocks") - 1)
     all_main = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: -1 - i)
-    partners = F.when(in_main, others).otherwise(F.concat(others, all_main))
-    pairs = members.withColumn("own", own).withColumn("partner", F.explode(partners)).withColumns(
+    pairs = members.withColumn("own", F.when(F.col("is_rest"), _part(4, F.col("rest_blocks"))).otherwise(-1 - _part(3, F.col("blocks"))))
+    pairs = pairs.withColumn("partner", F.explode(F.when(F.col("is_rest"), F.concat(others, all_main)).otherwise(others))).withColumns(
         {"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})
-    return _solved(pairs, "group", "low", "high").where("a <> b")
+    return staged(_solved(pairs, "group", "low", "high").where("a <> b"), "links-between-blocks")
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -210,7 +212,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     groups = staged(groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "candidate-groups")
     members = texts.withColumnRenamed("doc_id", "id").join(
         sets.select("id", "n_shingles", "bits").join(groups, "id"), "id").withColumn("shingles", packed_sets("text")).drop("text")
-    components = connected_components(confirmed_links(staged(members, "candidates")))
+    components = confirmed_components(staged(members, "candidates"))
     names = staged(sets.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", "n_shingles", F.coalesce("component", "id").alias("component")), "set-components")
     return signed.select("doc_id", "n_shingles", "digest").join(names, ["digest", "n_shingles"], "left").select(
