@@ -33,7 +33,7 @@ FAMILIES = {
     "semitic": "ar he mt am",
 }
 TRIGRAM_BITS = 13
-SAMPLE_PER_LANGUAGE = 400
+SAMPLE_PER_LANGUAGE = 250
 SAMPLE_CHARACTERS = 2000
 CUTS = (1, 3, 12)
 FIT_ROUNDS = 12
@@ -55,8 +55,10 @@ def trigram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def trigram_shares(texts: list[str]) -> np.ndarray:
     codes, bounds = trigram_codes(pa.array(texts, pa.string()))
-    counts = np.stack([np.bincount(codes[a:b], minlength=1 << TRIGRAM_BITS) for a, b in zip(bounds[:-1], bounds[1:])])
-    return (counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    shares = np.zeros((len(texts), 1 << TRIGRAM_BITS), np.float32)
+    for row, first, end in zip(shares, bounds[:-1], bounds[1:]):
+        row[:] = np.bincount(codes[first:end], minlength=len(row)) / (end - first)
+    return shares
 
 
 def fitted_machine(positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
