@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 #: How the rank files expect text to be split into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-MAX_ARCS = 500_000
-MAX_CACHED_WORDS = 350_000
+MAX_ARCS = 300_000
+MAX_CACHED_WORDS = 250_000
 LONGEST_CACHED_WORD = 64
 DECODE_BLOCK = 4096
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 MULTIPLIER = 0x9E3779B97F4A7C15
+#: Bytes of text that a task works on at a time; each needs some fifty bytes of memory.
+BLOCK_BYTES = 1 << 20
 
 #: Every byte, with the letters A to Z in lower case.
 LOWERED = np.arange(256, dtype=np.uint8)
@@ -24,14 +26,17 @@ def _powers(base: int, size: int) -> np.ndarray:
     return powers
 
 
-@cache
+@lru_cache(maxsize=1)
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(MULTIPLIER, size), _powers(pow(MULTIPLIER, -1, 1 << 64), size)
 
 
 def power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse, modulo 2**64, at least `size` of each."""
-    return _power_tables(1 << max(16, (size - 1).bit_length()))
+    """Powers of the multiplier and of its inverse, modulo 2**64, at least `size` of each. Only the tables
+    for the usual blocks are kept."""
+    if size <= BLOCK_BYTES + 1:
+        return _power_tables(BLOCK_BYTES + 1)
+    return _powers(MULTIPLIER, size), _powers(pow(MULTIPLIER, -1, 1 << 64), size)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -74,7 +79,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content, bounds - bounds[0]
 
 
-def text_blocks(texts: pa.Array, block_bytes: int = 1 << 22):
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES):
     """Consecutive parts of an array of strings with about so many bytes each; at least one string in each."""
     _, bounds = utf8_bytes(texts)
     first = 0
