@@ -29,7 +29,7 @@ from loanlake.llm.staging import staged
 MIN_LENGTH = 400
 #: Length of the short strings whose smallest hash places a suffix.
 GRAM = 64
-BLOCK_RUNS = 256
+BLOCK_RUNS = 8192
 
 RUNS = ArrayType(StructType().add("low", LongType()).add("first", IntegerType()).add("n", IntegerType()).add("whole", LongType()))
 SPANS = ArrayType(StructType().add("digest", BinaryType()).add("first", IntegerType()).add("end", IntegerType()))
