@@ -39,8 +39,7 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     coded = byte_bpe.encode_documents(docs, rank_file())
     return coded.select("doc_id", "lang", "source", "n_tokens",
                         F.when(F.col("ids") == "", F.array().cast("array<int>")).otherwise(
-                            F.split("ids", ",").cast("array<int>")).alias("ids"),
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_to_text"))
+                            F.split("ids", ",").cast("array<int>")).alias("ids"), "decodes_to_text")
 
 
 STAGES = [

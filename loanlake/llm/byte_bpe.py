@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_ARCS = 300_000
-MAX_CACHED_WORDS = 250_000
+MAX_CACHED_WORDS = 200_000
 LONGEST_CACHED_WORD = 64
 DECODE_BLOCK = 4096
 
@@ -196,22 +196,25 @@ def shipped_codec(name: str) -> Codec:
     return _codecs[name]
 
 
-def encode_documents(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
-    """The documents with three more columns: ids, the decimal token ids joined by commas; n_tokens;
-    and decoded, the text that the ids give when decoded.
+def encode_documents(docs: DataFrame, rank_file: str, text_col: str = "text", keep_decoded: bool = False) -> DataFrame:
+    """The documents with more columns: ids, the decimal token ids joined by commas; n_tokens;
+    decodes_to_text, whether the ids give the text again; and decoded, that text, if asked for.
 
     A null or empty text has no tokens. Columns of these names in the input are replaced.
     """
     name = ship_rank_file(docs.sparkSession, rank_file)
 
-    @F.pandas_udf("ids string, decoded string")
+    @F.pandas_udf("ids string, decodes_to_text boolean, decoded string")
     def coded(texts: pd.Series) -> pd.DataFrame:
-        codec = shipped_codec(name)
-        ids = [codec.encode(text or "") for text in texts]
-        return pd.DataFrame({"ids": ids, "decoded": ["".join(codec.decode(i)) for i in ids]})
-
-    return (docs.withColumn("ids", coded(F.col(text_col)))
-            .withColumns({"decoded": F.col("ids.decoded"), "ids": F.col("ids.ids")})
+        codec, rows = shipped_codec(name), []
+        for text in texts:
+            ids = codec.encode(text or "")
+            decoded = "".join(codec.decode(ids))
+            rows.append((ids, decoded == (text or ""), decoded if keep_decoded else None))
+        return pd.DataFrame(rows, columns=["ids", "decodes_to_text", "decoded"])
+
+    columns = {name: F.col("coded")[name] for name in ("ids", "decodes_to_text", *["decoded"] * keep_decoded)}
+    return (docs.withColumn("coded", coded(F.col(text_col))).withColumns(columns).drop("coded")
             .withColumn("n_tokens", token_count(F.col("ids"))))
 
 

@@ -51,7 +51,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents to token ids and decode them again: counts and digests of both."""
-    coded = byte_bpe.encode_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), rank_file())
+    coded = byte_bpe.encode_documents(_table(spark, data_dir, "documents").select("doc_id", "text"), rank_file(),
+                                      keep_decoded=True)
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
