@@ -19,9 +19,10 @@ from ..feeds import MM_SLASH_YYYY, YYYYMM
 DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$"
 # An integer numeral with optional sign, surrounded by optional white space.
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
-# Month texts: yyyyMM and MM/yyyy, year 1000 to 9999, month 01 to 12, over the whole field.
-YYYYMM_TEXT = r"^([1-9][0-9]{3})(0[1-9]|1[0-2])$"
-MM_SLASH_YYYY_TEXT = r"^(0[1-9]|1[0-2])/([1-9][0-9]{3})$"
+# Month texts: yyyyMM and MM/yyyy, year 0001 to 9999, month 01 to 12, over the whole field.
+YEAR_TEXT = r"(000[1-9]|00[1-9][0-9]|0[1-9][0-9]{2}|[1-9][0-9]{3})"
+YYYYMM_TEXT = rf"^{YEAR_TEXT}(0[1-9]|1[0-2])\z"
+MM_SLASH_YYYY_TEXT = rf"^(0[1-9]|1[0-2])/{YEAR_TEXT}\z"
 
 
 def raw_literal(text: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..feeds import AGENCY_IDS, FANNIE, FREDDIE, MM_SLASH_YYYY, YYYYMM
 from ..functions.values import integer_value_col, is_delinquent_col, month_year, quoted, trimmed_code_col
-from .joins import broadcast_if_bounded, null_safe_join
+from .joins import null_safe_join
 from .quantiles import exact_lower_quantile
 
 # Money and rates are summed with this exact type, then turned back into doubles.
@@ -235,14 +235,14 @@ def delinquency_by_metro(fannie_performance: DataFrame, msa_lookup: DataFrame) -
     agg = rows.groupBy("cbsa_code", "report_period_year").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("_late").alias("delinquent_rows")
     )
-    names = broadcast_if_bounded(metro_names(msa_lookup).select("cbsa_code", "cbsa_name"))
+    names = metro_names(msa_lookup).select("cbsa_code", "cbsa_name")
     joined = agg.join(names, on="cbsa_code", how="left")
     return joined.select("cbsa_code", "report_period_year", "cbsa_name", "rows", "delinquent_rows")
 
 
 def msa_enriched_contracts(freddie_origination: DataFrame, msa_lookup: DataFrame) -> DataFrame:
     """Freddie originations with the metro name and type of their MSA code."""
-    names = broadcast_if_bounded(metro_names(msa_lookup).withColumnRenamed("cbsa_code", "_code"))
+    names = metro_names(msa_lookup).withColumnRenamed("cbsa_code", "_code")
     rows = freddie_origination.select("loan_seq_no", "msa", integer_value_col("msa").alias("_code"))
     joined = rows.join(names, on="_code", how="left")
     return joined.select("loan_seq_no", "msa", "cbsa_name", "msa_type")

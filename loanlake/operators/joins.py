@@ -1,4 +1,4 @@
-"""Join helpers that keep broadcast sizes checked and hot null keys out of shuffles."""
+"""Join helpers that keep hot null keys out of shuffles."""
 
 from __future__ import annotations
 
@@ -7,17 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is ever broadcast after a size check.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger inputs join by shuffle.
-
-    Use it for lookups (not facts): the count is one small job.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on `keys` treating two nulls as equal; the result keeps the left key columns.

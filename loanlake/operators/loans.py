@@ -153,9 +153,9 @@ def loan_age_delinquency_curve(contracts: DataFrame, performance: DataFrame) ->
     60+ days delinquent at an age when a row at that age has a delinquency
     level of 2 or more. Both sides are reduced per loan before they meet.
     """
-    age = F.col("loan_age")
-    rows = performance.filter(F.col("loan_seq_no").isNotNull() & age.isNotNull() & (age == F.floor(age)))
-    per_age = rows.groupBy(*LOAN_KEY, age.cast("int").alias("loan_age")).agg(
+    age = F.col("loan_age").try_cast("int")
+    rows = performance.filter(F.col("loan_seq_no").isNotNull() & (F.col("loan_age") == age))
+    per_age = rows.groupBy(*LOAN_KEY, age.alias("loan_age")).agg(
         F.max(F.coalesce(delinquency_level_col("cur_delinquency") >= F.lit(2), F.lit(False)).cast("int"))
         .alias("_late")
     )

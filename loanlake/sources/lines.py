@@ -23,26 +23,10 @@ LINE_COLUMNS = ("file_name", "landed_at", "line")
 LINE_TABLE_SCHEMA = "file_name string, landed_at timestamp, line string"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give an input that scans as fewer splits than the cluster has cores one task per core.
-
-    A large landed table is read as many splits already and is returned
-    untouched (no shuffle). A small one, such as a single Parquet row group,
-    would otherwise be parsed by a single task; a round-robin repartition of
-    its raw lines lets every core parse a share.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without direct access to the cluster context (Spark Connect)
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_line_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Landed lines of one feed from its Parquet table `<data_dir>/<table>.parquet`."""
     table = spark.read.schema(LINE_TABLE_SCHEMA).parquet(f"{data_dir}/{feed.table}.parquet")
-    return spread_small_input(table.select(*LINE_COLUMNS))
+    return table.select(*LINE_COLUMNS)
 
 
 def read_landed_text(spark: SparkSession, path: str, path_glob: str | None = None) -> DataFrame:

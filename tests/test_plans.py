@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from loanlake.functions.values import MM_SLASH_YYYY_TEXT, YYYYMM_TEXT
+from loanlake.plans import performance
 from loanlake.feeds import FANNIE_PERFORMANCE, FREDDIE_ORIGINATION, FREDDIE_PERFORMANCE
 from loanlake.operators import analytics
 from loanlake.operators.contract import build_loan_contract
@@ -47,3 +49,15 @@ def test_distinct_counts_combine_before_shuffling(spark):
     first_exchange = plan.rfind("Exchange")
     assert "partial_" in plan[first_exchange:]
     assert "Expand" not in plan
+
+
+def test_monthly_table_is_built_without_a_shuffle(spark, sf_dir):
+    plan = performance.build_loan_performance(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_odd_months_and_ages(spark):
+    # Month texts and loan ages made up for the test: an early year and a trailing carriage return.
+    row = spark.createDataFrame([("099912", "199901\r", "12/0999", "01/1999\n")], "a string, b string, c string, d string")
+    assert row.select(row.a.rlike(YYYYMM_TEXT), row.b.rlike(YYYYMM_TEXT), row.c.rlike(MM_SLASH_YYYY_TEXT),
+                      row.d.rlike(MM_SLASH_YYYY_TEXT)).first()[:] == (True, False, True, False)
