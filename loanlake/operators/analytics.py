@@ -19,21 +19,39 @@ from ..functions.values import integer_value_col, is_delinquent_col, month_year,
 from .joins import null_safe_join
 from .quantiles import exact_lower_quantile
 
-# Money and rates are summed with this exact type, then turned back into doubles.
-EXACT_SUM_TYPE = "decimal(38,10)"
+# Money and rates are summed with an exact decimal; what it cannot hold of a value is summed as a double.
+EXACT_TYPE = "decimal(38,10)"
+SUM_TYPE = f"struct<exact:{EXACT_TYPE},rest:double>"
+# Larger values count as rest, so that the exact part has room for ten billion rows.
+LARGEST_EXACT = 1e18
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of a double column (null when no non-null values)."""
+    """Sum of a double column as a struct (exact, rest), both null when there are no non-null values.
+
+    Ordinary values leave no rest, so their sum does not depend on the order. Huge values, and digits
+    after the tenth decimal place, go to the rest instead of failing the job or getting lost.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(EXACT_SUM_TYPE))
+    exact = F.when(F.abs(c) < LARGEST_EXACT, c.cast(EXACT_TYPE)).when(c.isNotNull(), F.lit(0).cast(EXACT_TYPE))
+    return F.struct(F.sum(exact).alias("exact"), F.sum(c - exact.cast("double")).alias("rest"))
 
 
-def exact_mean(total: Column | str, count: Column | str) -> Column:
-    """total / count as a double, null when the count is zero."""
+def sum_of_sums(name: str) -> Column:
+    """Sum of a column that holds results of `exact_sum`."""
+    return F.struct(F.sum(f"{name}.exact").alias("exact"), F.sum(f"{name}.rest").alias("rest"))
+
+
+def total_value(total: Column | str) -> Column:
+    """An `exact_sum` as a double."""
     total = F.col(total) if isinstance(total, str) else total
+    return total["exact"].cast("double") + total["rest"]
+
+
+def exact_mean(total: Column | str, count: Column | str) -> Column:
+    """An `exact_sum` / count as a double, null when the count is zero."""
     count = F.col(count) if isinstance(count, str) else count
-    return F.when(count > F.lit(0), total.cast("double") / count)
+    return F.when(count > F.lit(0), total_value(total) / count)
 
 
 def rate_summary(contracts: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,7 +73,7 @@ def rate_partials(contracts: DataFrame, keys: list[str]) -> DataFrame:
 
 def rate_summary_from_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
     """The rate summary from partial sums of any number of batches."""
-    agg = partials.groupBy(*keys).agg(F.sum("rate_total").alias("_total"), F.sum("rate_count").alias("loan_count"))
+    agg = partials.groupBy(*keys).agg(sum_of_sums("rate_total").alias("_total"), F.sum("rate_count").alias("loan_count"))
     return agg.select(*keys, exact_mean("_total", "loan_count").alias("avg_interest_rate"), "loan_count")
 
 
@@ -94,7 +112,7 @@ def seller_share_by_year(contracts: DataFrame) -> DataFrame:
     """Loans and original balance per (year, folded seller) with the seller's share of the year."""
     counts = contracts.groupBy("originate_year", "seller_name").agg(
         F.count(F.lit(1)).alias("loans"),
-        exact_sum("original_upb").cast("double").alias("upb"),
+        total_value(exact_sum("original_upb")).alias("upb"),
     )
     return _with_share(counts, ["originate_year", "seller_name"], ["originate_year"], "loans", "loan_share")
 
@@ -115,7 +133,7 @@ def original_upb_by_state_year(contracts: DataFrame) -> DataFrame:
     )
     return agg.select(
         "agency_id", "property_state", "originate_year", "loans",
-        F.col("_total").cast("double").alias("total_upb"),
+        total_value("_total").alias("total_upb"),
         exact_mean("_total", "_known").alias("avg_upb"),
     )
 
@@ -163,9 +181,9 @@ def outstanding_balance_by_month(performance: DataFrame) -> DataFrame:
     agg = per_loan.groupBy(*keys).agg(
         F.count("loan_seq_no").alias("loans"),
         F.sum("_rows").alias("rows"),
-        F.sum("_upb").alias("_total"),
+        sum_of_sums("_upb").alias("_total"),
     )
-    return agg.select(*keys, "loans", "rows", F.col("_total").cast("double").alias("total_upb"))
+    return agg.select(*keys, "loans", "rows", total_value("_total").alias("total_upb"))
 
 
 def delinquency_rate_by_month(performance: DataFrame) -> DataFrame:
@@ -192,8 +210,8 @@ def servicer_balance_by_month(fannie_performance: DataFrame) -> DataFrame:
     """
     keys = ["servicer_name", "report_period_year", "report_period_month"]
     per_loan = fannie_performance.groupBy(*keys, "loan_seq_no").agg(exact_sum("cur_actual_upb").alias("_upb"))
-    agg = per_loan.groupBy(*keys).agg(F.count("loan_seq_no").alias("loans"), F.sum("_upb").alias("_total"))
-    return agg.select(*keys, "loans", F.col("_total").cast("double").alias("total_upb"))
+    agg = per_loan.groupBy(*keys).agg(F.count("loan_seq_no").alias("loans"), sum_of_sums("_upb").alias("_total"))
+    return agg.select(*keys, "loans", total_value("_total").alias("total_upb"))
 
 
 def agency_month_year(name: str) -> Column:

@@ -1,4 +1,4 @@
-"""Join helpers that keep hot null keys out of shuffles."""
+"""Joins on keys that may be null."""
 
 from __future__ import annotations
 
@@ -20,22 +20,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     if how in ("left_semi", "left_anti"):
         return joined
     return joined.drop(*[f"_right_{k}" for k in keys])
-
-
-def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, keys: list[str],
-                                 right_columns: list[str]) -> DataFrame:
-    """Left equi-join where left rows with a null key bypass the shuffle.
-
-    A null key can never match, yet a shuffle join would still send every
-    such row to one task; here they are unioned back with null right-hand
-    columns instead, and right-hand rows without a key are dropped before
-    the shuffle.
-    """
-    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    right_types = {f.name: f.dataType for f in right.schema.fields}
-    keyed_right = right.filter(has_key).select(*keys, *right_columns)
-    matched = left.filter(has_key).join(keyed_right, on=keys, how="left")
-    unmatched = left.filter(~has_key).withColumns(
-        {c: F.lit(None).cast(right_types[c]) for c in right_columns}
-    )
-    return matched.unionByName(unmatched)

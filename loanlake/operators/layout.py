@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..feeds import Feed
+from ..feeds import ALL_FEEDS, Feed
 from ..functions.values import blank_to_null, quoted, raw_literal
 
 # The field separator as a regular expression for `split`.
@@ -71,6 +71,16 @@ def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def lines_without_feed(lines: DataFrame) -> DataFrame:
+    """Quarantine rows for lines whose file name belongs to no feed: feed and expected width are null."""
+    known = "|".join(feed.file_pattern for feed in ALL_FEEDS)
+    is_known = F.coalesce(F.col("file_name").rlike(f"^({known})$"), F.lit(False))
+    return lines.filter(~is_known).selectExpr(
+        "CAST(NULL AS STRING) AS feed", "file_name", "line", f"{line_width('line')} AS width",
+        "CAST(NULL AS INT) AS expected",
+    )
+
+
 def layout_accounting(lines: DataFrame, feed: Feed) -> DataFrame:
     """Per file: all lines, accepted and rejected counts (lines = accepted + rejected)."""
     ok = F.expr(f"CAST({line_width('line')} = {feed.width} AS LONG)")

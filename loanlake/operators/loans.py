@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..feeds import AGENCY_IDS, FANNIE, FREDDIE, MM_SLASH_YYYY, YYYYMM
 from ..functions.values import delinquency_level_col, month_start_date_col, trimmed_code_col
-from .joins import left_join_skipping_null_keys, null_safe_join
+from .joins import null_safe_join
 
 LOAN_KEY = ["agency_id", "loan_seq_no"]
 
@@ -56,13 +56,10 @@ def loan_history_summary(performance: DataFrame) -> DataFrame:
         delinquency_level_col("cur_delinquency").alias("level"),
         trimmed_code_col("zero_balance_code").alias("code"),
     )
-    per_month = dated.groupBy(*LOAN_KEY, "month").agg(
-        F.max("level").alias("level"), F.max("code").alias("code")
-    )
-    per_loan = per_month.groupBy(*LOAN_KEY).agg(
+    per_loan = dated.groupBy(*LOAN_KEY).agg(
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
-        F.count(F.lit(1)).alias("months"),
+        F.size(F.collect_set("month")).cast("long").alias("months"),  # the calendar bounds the set
         F.max("level").alias("worst_delinquency"),
         F.max(F.when(F.col("code").isNotNull(), F.struct("month", "code"))).alias("_end"),
     )
@@ -101,25 +98,23 @@ def loan_maturity(freddie_origination: DataFrame, fannie_origination: DataFrame,
         "loan_seq_no", F.lit(AGENCY_IDS[FANNIE]).alias("agency_id"),
         month_start_date_col("first_payment_date", MM_SLASH_YYYY).alias("first_payment_date"),
     )
-    fannie = left_join_skipping_null_keys(
-        fannie_rows, fannie_maturity(fannie_performance_fields), ["loan_seq_no"], ["maturity_date"]
-    ).select("loan_seq_no", "agency_id", "first_payment_date", "maturity_date")
+    fannie = fannie_rows.join(fannie_maturity(fannie_performance_fields), "loan_seq_no", "left").select(
+        "loan_seq_no", "agency_id", "first_payment_date", "maturity_date")
     return freddie.unionByName(fannie)
 
 
 def loan_month_enriched(performance: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Every monthly row with its loan's origination terms (left match on agency and loan id)."""
+    """Every monthly row with its loan's origination terms (left match on agency and loan id).
+
+    Both inputs are read once. Adaptive execution splits a hot key of the monthly rows, null ids too.
+    """
     terms = contracts.select(*LOAN_KEY, "originate_year", "original_interest_rate", "credit_score",
                              "property_state", "seller_name")
     rows = performance.select(*LOAN_KEY, "report_period_year", "report_period_month", "cur_actual_upb",
                               "cur_delinquency")
-    joined = left_join_skipping_null_keys(
-        rows, terms, LOAN_KEY,
-        ["originate_year", "original_interest_rate", "credit_score", "property_state", "seller_name"],
-    )
-    return joined.select(*LOAN_KEY, "report_period_year", "report_period_month", "cur_actual_upb",
-                         "cur_delinquency", "originate_year", "original_interest_rate", "credit_score",
-                         "property_state", "seller_name")
+    return rows.join(terms, LOAN_KEY, "left").select(
+        *LOAN_KEY, "report_period_year", "report_period_month", "cur_actual_upb", "cur_delinquency",
+        "originate_year", "original_interest_rate", "credit_score", "property_state", "seller_name")
 
 
 def vintage_termination_rates(contracts: DataFrame, performance: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from ..feeds import (
 )
 from ..operators import analytics
 from ..operators.contract import CONTRACT_COLUMNS, contract_base, impute_credit_score
-from ..operators.layout import rejected_lines
+from ..operators.layout import lines_without_feed, rejected_lines
 from ..operators.performance import performance_rows
 from ..session import checkpoint_dir, job_folder, warehouse_dir
 from ..sinks.tables import (
@@ -51,15 +51,18 @@ def _refresh_folder(spark: SparkSession, data_dir: str) -> str:
     return job_folder(warehouse_dir(spark), "full_refresh", data_dir)
 
 
-def refresh_from_lines(spark: SparkSession, lines_by_feed: dict, out_dir: str, stage_dir: str) -> DataFrame:
+def refresh_from_lines(spark: SparkSession, lines_by_feed: dict, mixed_lines: DataFrame, out_dir: str,
+                       stage_dir: str) -> DataFrame:
     """Rebuild loan_contract, loan_performance, the yearly summary and the quarantine.
 
     Parsed contract rows are staged once before imputation: the medians and
     the imputed table both read the staged rows instead of re-parsing the
     raw text. Performance rows need no global value, so they go straight
-    from raw lines to the published table in one narrow stage.
+    from raw lines to the published table in one narrow stage. Of `mixed_lines`,
+    those whose file name belongs to no feed go to the quarantine.
     """
-    quarantine = reduce(DataFrame.unionByName, [rejected_lines(lines, feed) for feed, lines in lines_by_feed.items()])
+    quarantine = reduce(DataFrame.unionByName, [rejected_lines(lines, feed) for feed, lines in lines_by_feed.items()],
+                        lines_without_feed(mixed_lines))
     write_parquet_table(quarantine, f"{out_dir}/quarantine")
 
     contracts = reduce(DataFrame.unionByName, [
@@ -94,7 +97,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     lines_by_feed = {
         feed: read_line_table(spark, data_dir, feed).unionByName(feed_lines(archived, feed)) for feed in ALL_FEEDS
     }
-    return refresh_from_lines(spark, lines_by_feed, out, stage)
+    return refresh_from_lines(spark, lines_by_feed, archived, out, stage)
 
 
 def full_refresh_from_files(spark: SparkSession, landing_dir: str, archive_dir: str | None, out_dir: str,
@@ -113,7 +116,7 @@ def full_refresh_from_files(spark: SparkSession, landing_dir: str, archive_dir:
         archived = spark.read.schema(LINE_TABLE_SCHEMA).parquet(f"{stage}/archive_lines").select(*LINE_COLUMNS)
         landed = landed.unionByName(archived)
     lines_by_feed = {feed: feed_lines(landed, feed) for feed in ALL_FEEDS}
-    return refresh_from_lines(spark, lines_by_feed, out_dir, stage)
+    return refresh_from_lines(spark, lines_by_feed, landed, out_dir, stage)
 
 
 def dashboard_rate_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

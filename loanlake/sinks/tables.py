@@ -27,6 +27,20 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType | No
     return reader.parquet(path)
 
 
+def written_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of `path` that were written to the end, via the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = []
+    for status in fs.listStatus(folder):
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            names.append(status.getPath().getName())
+    return names
+
+
 def write_catalog_table(df: DataFrame, name: str, path: str | None = None) -> None:
     """Replace a table in the session catalog (optionally stored at `path`)."""
     writer = df.write.mode("overwrite").format("parquet")
@@ -72,8 +86,11 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, options: dict[str
 
 
 def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select `schema`'s columns in order, cast to its types (for typed writes)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select `schema`'s columns in order, cast to its types (for typed writes).
+
+    A value that its declared type cannot hold becomes null.
+    """
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_declared_parquet(df: DataFrame, schema: T.StructType, path: str) -> None:

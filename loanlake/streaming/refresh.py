@@ -39,16 +39,16 @@ from ..operators.contract import (
     median_from_histograms,
     score_histogram,
 )
-from ..operators.layout import rejected_lines
+from ..operators.layout import lines_without_feed, rejected_lines
 from ..operators.performance import performance_rows
-from ..sinks.tables import write_declared_parquet, write_parquet_table
+from ..sinks.tables import write_declared_parquet, write_parquet_table, written_folders
 from ..sources.archives import archive_feed_lines
 from ..sources.lines import feed_lines
 from .landing import archive_stream, expand_archive_stream, landed_lines_stream
 
 QUARANTINE_SCHEMA = "feed string, file_name string, line string, width int, expected int"
 HISTOGRAM_SCHEMA = "agency_id string, credit_score int, n bigint"
-RATE_PARTIALS_SCHEMA = "originate_year int, rate_total decimal(38,10), rate_count bigint"
+RATE_PARTIALS_SCHEMA = f"originate_year int, rate_total {analytics.SUM_TYPE}, rate_count bigint"
 
 
 def stage_lines(lines: DataFrame, batch_id: int, source: str, out_dir: str, stage_dir: str) -> None:
@@ -57,7 +57,8 @@ def stage_lines(lines: DataFrame, batch_id: int, source: str, out_dir: str, stag
     try:
         folder = f"{source}-{batch_id:08d}"
         by_feed = {feed: feed_lines(lines, feed) for feed in ALL_FEEDS}
-        write_parquet_table(reduce(DataFrame.unionByName, [rejected_lines(x, f) for f, x in by_feed.items()]),
+        write_parquet_table(reduce(DataFrame.unionByName, [rejected_lines(x, f) for f, x in by_feed.items()],
+                                   lines_without_feed(lines)),
                             f"{out_dir}/quarantine/{folder}")
         contracts = reduce(DataFrame.unionByName,
                            [contract_base(x, f) for f, x in by_feed.items() if f.kind == ORIGINATION])
@@ -75,21 +76,31 @@ def _read_staged(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
-def publish_contracts(spark: SparkSession, out_dir: str, stage_dir: str) -> DataFrame:
-    """Rebuild loan_contract and the yearly summary from the staged batches; return the summary.
+def staged_summary(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """The yearly summary of everything staged so far."""
+    partials = _read_staged(spark, f"{stage_dir}/rate_partials", RATE_PARTIALS_SCHEMA)
+    return analytics.rate_summary_from_partials(partials, ["originate_year"])
+
+
+def publish_contracts(spark: SparkSession, out_dir: str, stage_dir: str) -> None:
+    """Rebuild loan_contract and the yearly summary, unless they hold all staged batches already.
 
     Each batch also staged a score histogram and exact partial rate sums, so
     the medians and the summary come from those small tables; only the
-    imputation itself reads every staged contract row.
+    imputation itself reads every staged contract row. The names of the
+    published batches are written last, so a run that stopped half-way is
+    made up for by the next.
     """
+    batches, published = set(written_folders(spark, f"{stage_dir}/contract_rows")), f"{out_dir}/published_batches"
+    if "published_batches" in written_folders(spark, out_dir):
+        if batches == {row["batch"] for row in spark.read.schema("batch string").parquet(published).collect()}:
+            return
     histograms = _read_staged(spark, f"{stage_dir}/score_histograms", HISTOGRAM_SCHEMA)
     medians = median_from_histograms(histograms)
     staged = _read_staged(spark, f"{stage_dir}/contract_rows", LOAN_CONTRACT_SCHEMA)
     write_parquet_table(impute_credit_score(staged, medians).select(*CONTRACT_COLUMNS), f"{out_dir}/loan_contract")
-    partials = _read_staged(spark, f"{stage_dir}/rate_partials", RATE_PARTIALS_SCHEMA)
-    summary = analytics.rate_summary_from_partials(partials, ["originate_year"])
-    write_declared_parquet(summary, RATE_SUMMARY_DECLARED, f"{out_dir}/avg_rate_us_by_year")
-    return summary
+    write_declared_parquet(staged_summary(spark, stage_dir), RATE_SUMMARY_DECLARED, f"{out_dir}/avg_rate_us_by_year")
+    write_parquet_table(spark.createDataFrame([(name,) for name in sorted(batches)], "batch string"), published)
 
 
 def incremental_refresh(spark: SparkSession, landing_dir: str, archive_dir: str | None, out_dir: str,
@@ -97,7 +108,7 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, archive_dir: str
     """Process every file that arrived since the last run, then republish; returns the yearly summary.
 
     Safe to call repeatedly: with nothing new the streams commit no batch
-    and the republished tables come out identical.
+    and no table is written.
     """
     stage_dir = f"{checkpoint_root}/staged"
     queries = [
@@ -117,11 +128,16 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, archive_dir: str
             .trigger(availableNow=True)
             .start()
         )
-    for query in queries:  # both streams run side by side; wait for both to catch up
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return publish_contracts(spark, out_dir, stage_dir)
+    try:
+        for query in queries:  # both streams run side by side; wait for both to catch up
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+    finally:  # if one stream fails, the other stops as well
+        for query in queries:
+            query.stop()
+    publish_contracts(spark, out_dir, stage_dir)
+    return staged_summary(spark, stage_dir)
 
 
 def read_published_performance(spark: SparkSession, out_dir: str) -> DataFrame:

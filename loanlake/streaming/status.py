@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..feeds import ALL_FEEDS, PERFORMANCE_FEEDS
-from ..operators.layout import accepted_lines, rejected_lines
+from ..operators.layout import accepted_lines, lines_without_feed, rejected_lines
 from ..operators.loans import LOAN_KEY
 from ..operators.performance import performance_rows
-from ..sinks.tables import write_parquet_table
-from ..sources.archives import agency_of_path
+from ..sinks.tables import write_parquet_table, written_folders
+from ..sources.archives import agency_below, archive_text
 from ..sources.lines import feed_lines
 from .landing import archive_stream, expand_archive_stream, landed_lines_stream
 
@@ -66,25 +66,11 @@ def _status_table(updates: DataFrame) -> DataFrame:
     )
 
 
-def _child_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the complete (written to the end) sub-folders of `path`, via the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    names = []
-    for status in fs.listStatus(folder):
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            names.append(status.getPath().getName())
-    return names
-
-
 def _status_sources(spark: SparkSession, out_dir: str) -> tuple[list[str], int | None, list[int]]:
     """Folders holding the current state: latest snapshot (if any) and the update batches after it."""
-    snapshots = sorted(int(n) for n in _child_folders(spark, f"{out_dir}/status_snapshots") if n.isdigit())
+    snapshots = sorted(int(n) for n in written_folders(spark, f"{out_dir}/status_snapshots") if n.isdigit())
     latest = snapshots[-1] if snapshots else None
-    batches = sorted(int(n) for n in _child_folders(spark, f"{out_dir}/status_updates") if n.isdigit())
+    batches = sorted(int(n) for n in written_folders(spark, f"{out_dir}/status_updates") if n.isdigit())
     newer = [b for b in batches if latest is None or b > latest]
     paths = ([f"{out_dir}/status_snapshots/{latest:08d}"] if latest is not None else [])
     paths += [f"{out_dir}/status_updates/{b:08d}" for b in newer]
@@ -133,7 +119,8 @@ def _validate_batch(lines: DataFrame, batch_id: int, out_dir: str) -> None:
     try:
         folder = f"{batch_id:08d}"
         by_feed = {feed: feed_lines(lines, feed) for feed in ALL_FEEDS}
-        rejected = reduce(DataFrame.unionByName, [rejected_lines(x, f) for f, x in by_feed.items()])
+        rejected = reduce(DataFrame.unionByName, [rejected_lines(x, f) for f, x in by_feed.items()],
+                          lines_without_feed(lines))
         accepted = reduce(DataFrame.unionByName, [
             accepted_lines(x, f).select(F.lit(f.table).alias("feed"), "file_name", "landed_at", "line")
             for f, x in by_feed.items()
@@ -156,7 +143,7 @@ def validate_landed_lines(spark: SparkSession, landing_dir: str, out_dir: str, c
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Split newly landed lines into accepted and quarantined folders; return the whole quarantine.
 
-    Files whose name belongs to no known feed are not release files and are ignored.
+    Lines of files whose name belongs to no known feed are quarantined too, with a null feed.
     """
     _run(
         landed_lines_stream(spark, landing_dir, max_files_per_trigger).writeStream
@@ -168,14 +155,13 @@ def validate_landed_lines(spark: SparkSession, landing_dir: str, out_dir: str, c
     return read_quarantine(spark, out_dir)
 
 
-def _land_batch(expanded: DataFrame, batch_id: int, landing_dir: str, inventory_dir: str) -> None:
-    expanded = expanded.persist()
+def _land_batch(expanded: DataFrame, batch_id: int, archive_dir: str, landing_dir: str, inventory_dir: str) -> None:
+    expanded = expanded.withColumn("agency", agency_below(archive_dir, "archive")).persist()
     try:
-        rows = expanded.select("line", agency_of_path("archive").alias("agency"), "member",
-                               F.lit(batch_id).cast("long").alias("batch"))
+        rows = archive_text(expanded).select("line", "agency", "member", F.lit(batch_id).cast("long").alias("batch"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
          .partitionBy("agency", "member", "batch").text(landing_dir))
-        inventory = expanded.select(agency_of_path("archive").alias("agency"), "member", "archive").distinct()
+        inventory = expanded.select("agency", "member", "archive").distinct()
         write_parquet_table(inventory, f"{inventory_dir}/{batch_id:08d}")
     finally:
         expanded.unpersist()
@@ -191,6 +177,8 @@ def land_archives_continuously(spark: SparkSession, archive_dir: str, landing_di
                                checkpoint_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Expand each newly arrived archive exactly once into agency/member text folders.
 
+    Archives arrive in one folder per agency right below `archive_dir`, at any depth there.
+
     Each micro-batch writes under its own batch folder inside the member
     folder, replacing only that folder, so a re-run batch never doubles
     lines. Returns per (agency, member) the archives holding it and the
@@ -198,7 +186,7 @@ def land_archives_continuously(spark: SparkSession, archive_dir: str, landing_di
     """
     _run(
         expand_archive_stream(archive_stream(spark, archive_dir, max_files_per_trigger)).writeStream
-        .foreachBatch(lambda df, batch_id: _land_batch(df, batch_id, landing_dir, inventory_dir))
+        .foreachBatch(lambda df, batch_id: _land_batch(df, batch_id, archive_dir, landing_dir, inventory_dir))
         .option("checkpointLocation", f"{checkpoint_root}/archive_landing_stream")
         .trigger(availableNow=True)
         .start()

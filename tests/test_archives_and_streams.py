@@ -295,3 +295,89 @@ def test_full_refresh_from_raw_files_equals_full_refresh_from_tables(spark, scra
     a = spark_rows(spark.read.parquet(str(root / "out" / "loan_contract")))
     b = spark_rows(spark.read.parquet(f"{scratch}/out_tables_for_files/loan_contract"))
     assert multiset_difference(a, b) == []
+
+
+def test_lines_of_unknown_members_are_quarantined(spark, scratch):
+    # A made-up archive: one member has a name that no feed uses.
+    packed = zip_bytes({"historical_data1_Q12005.txt": FREDDIE_ORIGINATION_LINES, "Acquisition_2018Q3_000.txt": ["a|b", "c"]})
+    folder = write_tables(f"{scratch}/unknown_member", {}, archives=[("landing/freddie/d/x.zip", packed)])
+    publish.full_refresh(spark, folder, f"{scratch}/unknown_out")
+    root = Path(scratch) / "unknown_stream"
+    (root / "archives" / "freddie").mkdir(parents=True)
+    (root / "archives" / "freddie" / "x.zip").write_bytes(packed)
+    _land(root / "landing", "notes.txt", ["not a release"], 1_140_000_000)
+    refresh.incremental_refresh(spark, str(root / "landing"), str(root / "archives"), str(root / "out"), str(root / "ckpt"))
+    unknown = [("Acquisition_2018Q3_000.txt", "a|b", 2), ("Acquisition_2018Q3_000.txt", "c", 1)]
+    for out, more in ((f"{scratch}/unknown_out", []), (str(root / "out"), [("notes.txt", "not a release", 1)])):
+        rows = refresh.read_quarantine(spark, out).collect()
+        assert sorted((r["file_name"], r["line"], r["width"]) for r in rows) == unknown + more
+        assert {(r["feed"], r["expected"]) for r in rows} == {(None, None)}
+        assert spark.read.parquet(f"{out}/loan_contract").count() == len(FREDDIE_ORIGINATION_LINES)
+
+
+def test_landed_archives_count_empty_members_and_nested_deliveries(spark, scratch):
+    first = zip_bytes({"a.txt": ["x", "", "y"], "empty.txt": []})
+    second = zip_bytes({"sub/a.txt": ["z"]})
+    paths = {"landing/fannie/d0/b/c.zip": first, "landing/fannie/e.zip": second}
+    expected = [("fannie", "a.txt", 2, 4), ("fannie", "empty.txt", 1, 0)]
+    folder = write_tables(f"{scratch}/nested", {}, archives=list(paths.items()))
+    for _ in range(2):
+        landed = archives.land_release_archives(spark, folder, f"{scratch}/nested_landed")
+        assert sorted(tuple(r) for r in landed.collect()) == expected
+    root = Path(scratch) / "nested_stream"
+    for path, content in paths.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    streamed = status.land_archives_continuously(spark, f"{root}/landing", f"{root}/text", f"{root}/inventory", f"{root}/ckpt")
+    assert sorted(tuple(r) for r in streamed.collect()) == expected
+
+
+def test_long_members_keep_their_line_numbers(monkeypatch):
+    import pandas as pd
+
+    from loanlake.sources import archives as packed
+
+    monkeypatch.setattr(packed, "BATCH_LINES", 2)
+    for n in range(6):
+        lines = [str(i) for i in range(n)]
+        row = pd.DataFrame({"path": ["x.zip"], "content": [zip_bytes({"m": lines})], "modification_time": [pd.Timestamp(0)]})
+        blocks = list(packed.expand_archive_batches(iter([row])))
+        assert max(map(len, blocks)) <= 2
+        read = [(at, line) for block in blocks for at, line in zip(block["line_no"], block["line"])]
+        assert read == (list(enumerate(lines, 1)) or [(0, None)])
+
+
+def test_idle_refresh_writes_nothing(spark, scratch):
+    from fixtures import FILES
+
+    root = Path(scratch) / "idle"
+    for table, lines in golden_lines().items():
+        _land(root / "landing" / table, FILES[table], lines, 1_140_000_000)
+    args = (str(root / "landing"), None, str(root / "out"), str(root / "ckpt"))
+
+    def written():
+        return {str(p): p.stat().st_mtime_ns for p in (root / "out").rglob("*") if p.is_file()}
+
+    summary = spark_rows(refresh.incremental_refresh(spark, *args))
+    before = written()
+    assert multiset_difference(summary, spark_rows(refresh.incremental_refresh(spark, *args))) == []
+    assert before and written() == before
+
+
+def test_huge_values_do_not_stop_a_report(spark, scratch):
+    # Made-up lines: a rate and a balance of 30 digits.
+    huge = "9" * 30
+    lines = golden_lines()
+    lines["freddie_orig_lines"].append(FREDDIE_ORIGINATION_LINES[0].replace("|200000|80|5.5|", f"|{huge}|80|{huge}|"))
+    lines["freddie_perf_lines"].append(FREDDIE_PERFORMANCE_LINES[0].replace("198000.50", huge))
+    folder = write_tables(f"{scratch}/huge", lines)
+    rates = {r["originate_year"]: r for r in origination.avg_rate_by_year(spark, folder).collect()}
+    known = origination.avg_rate_by_year(spark, write_tables(f"{scratch}/not_huge", golden_lines())).collect()
+    count = {r["originate_year"]: r["loan_count"] for r in known}[2005] + 1
+    assert rates[2005]["loan_count"] == count and rates[2005]["avg_interest_rate"] == pytest.approx(1e30 / count)
+    stored = {r["originate_year"]: r["avg_interest_rate"] for r in publish.write_declared_table(
+        spark, folder, f"{scratch}/huge_out").collect()}
+    assert stored[2005] is None and stored[2006] is not None
+    balances = performance.outstanding_balance_by_month(spark, folder).collect()
+    assert max(r["total_upb"] or 0 for r in balances) == pytest.approx(1e30)
+    assert max(r["upb"] or 0 for r in origination.seller_share_by_year(spark, folder).collect()) == pytest.approx(1e30)
