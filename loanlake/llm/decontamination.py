@@ -104,12 +104,13 @@ def match_block(texts: pa.Array, windows: BenchmarkWindows, earlier: list[dict |
         np.add.at(change, starts + length, -1)
         for text in np.unique(np.searchsorted(firsts, starts, "right") - 1).tolist():
             found.setdefault(text, set()).update(items.tolist())
+    covered = np.cumsum(change) > 0
     result = []
     for text, n_words in enumerate(np.diff(firsts).tolist()):
         before = earlier[text]
         row = {"n_words": n_words, "spans": before["spans"] if before else [], "items": before["items"] if before else []}
         if text in found:
-            hit = np.cumsum(change[firsts[text]:firsts[text + 1]]) > 0
+            hit = covered[firsts[text]:firsts[text + 1]]
             for first, end in zip(row["spans"][::2], row["spans"][1::2]):
                 hit[first:end] = True
             row["spans"] = np.flatnonzero(np.diff(hit.view(np.int8), prepend=0, append=0)).tolist()
