@@ -1,15 +1,17 @@
-"""Main text of web pages by wrappers that are inferred for every host.
-
-Pages of one host are made from few templates. A page's tags are read as a stream, in which neighbouring
-equal elements fold into a repeated group. The streams of a host are aligned one after the other: what
-only some have becomes an optional group, what occurs a varying number of times a repeated one, and texts
-become slots. The result is a regular expression without alternatives, the host's wrapper. Those slots
-that lie in the article and in no menu, header, footer, sidebar, notice, advert, form or reader comment
-are the main text; where a host marks no article, it is the element that directly holds the most text.
-
-A null or empty page has no text. Pages without a host in their address share one wrapper. Streams are
-aligned by equal shape and in parts before a host's wrapper is made, so a host may hold any share of all
-pages.
+"""Main text of web pages by wrappers that are inferred for every template of a host.
+
+Pages of one host are made from few templates. Pages that mark an article form one; the others are told
+apart by the elements that hold their text, where pages with most of these in common belong together. A
+page's tags are read as a stream, in which neighbouring equal elements fold into a repeated group. The
+streams of a template are aligned one after the other: what only some have becomes an optional group, what
+occurs a varying number of times a repeated one, and texts become slots. The result is a regular expression
+without alternatives, the template's wrapper. Those slots that lie in the article and in no menu, header,
+footer, sidebar, notice, advert, form or reader comment are the main text; where a template marks no
+article, it is the element that holds the most text among those that all its pages have.
+
+A null or empty page has no text. Pages without a host in their address are treated as those of one host.
+Streams are aligned by equal shape and in parts before a wrapper is made, so a host may hold any share of
+all pages.
 """
 
 from __future__ import annotations
@@ -38,15 +40,22 @@ LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary
 CONTAINERS = frozenset("body main article section div nav header footer aside form ul ol dl table thead tbody tfoot "
                        "blockquote figure details dialog menu fieldset select button label center".split())
 ARTICLE = frozenset("article main".split())
+#: Containers that are part of the text around them.
+CONTENT = frozenset("ul ol dl blockquote figure details".split())
 #: Elements, and words in class, id or role, that mark what surrounds an article.
 AROUND = frozenset("nav footer aside form dialog menu select button fieldset label "
                    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
                    "cookie cookies disqus gdpr masthead modal navbar navigation newsletter notice popup promo promotion related "
                    "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 PARTS = 64
+#: A host's templates with the most text, which pages with slightly other elements may join.
+LEADING_TEMPLATES = 64
 
-STREAM = StructType().add("shape", StringType()).add("slots", ArrayType(
-    StructType().add("path", StringType()).add("characters", LongType())))
+HOLDERS = ArrayType(StructType().add("path", StringType()).add("characters", LongType()))
+STREAM = StructType().add("shape", StringType()).add("variant", StringType()).add("holders", HOLDERS)
+TEMPLATES = ArrayType(StructType().add("variant", StringType()).add("template", LongType()).add("main", StringType()))
+BLOCKS = StructType().add("variant", StringType()).add("blocks", ArrayType(
+    StructType().add("path", StringType()).add("content", StringType())))
 
 
 def label(name: str, attributes: str) -> str:
@@ -163,20 +172,57 @@ def slot_paths(items: list, above: tuple[str, ...] = ()) -> Iterator[str]:
             yield from slot_paths(children, (*above, name))
 
 
-def main_slots(wrapper: list, characters: dict[str, int]) -> list[str]:
-    """Paths of the wrapper's slots that hold the main text."""
-    inside = [path for path in slot_paths(wrapper) if "!" not in path]
-    article = [path for path in inside if ARTICLE & set(path.split("/"))]
+def holder(path: str) -> str:
+    """The container that a slot's text belongs to."""
+    containers = path.split("/")[:-1]
+    while containers and containers[-1] in CONTENT:
+        containers.pop()
+    return "/".join(containers)
+
+
+def text_holders(characters: dict[str, int]) -> dict[str, int]:
+    """The containers that may hold a page's main text, with their characters; `article` alone if one is marked."""
+    inside = {path: n for path, n in characters.items() if "!" not in path}
+    article = sum(n for path, n in inside.items() if ARTICLE & set(path.split("/")))
     if article:
-        return article
-    inside = [path for path in inside if "header" not in path.split("/")]
+        return {"article": article}
     held = Counter()
-    for path in inside:
-        held[path.rpartition("/")[0]] += characters.get(path, 0)
-    if not held:
-        return []
-    main = max(sorted(held), key=held.get)
-    return [path for path in inside if path.rpartition("/")[0] == main or path.startswith(f"{main}/")]
+    for path, n in inside.items():
+        if "header" not in path.split("/"):
+            held[holder(path)] += n
+    return dict(sorted(held.items()))
+
+
+def variant_of(holders: dict[str, int]) -> str:
+    return " ".join(f"/{path}" for path in holders)
+
+
+def joined_variants(variants: dict[str, dict[str, int]]) -> list[tuple[str, int, str]]:
+    """Every variant of a host's pages with the number of its template and the template's main container.
+
+    A variant joins a template if it has the main container and at least half of all containers of both.
+    """
+    templates: list[list[dict[str, int]]] = []
+    numbers = {}
+    for variant, held in sorted(variants.items(), key=lambda item: (-sum(item[1].values()), item[0])):
+        for number, (first, common) in enumerate(templates[:LEADING_TEMPLATES]):
+            if max(common, key=common.get) in held and 2 * len(first.keys() & held.keys()) >= len(first.keys() | held.keys()):
+                templates[number][1] = {path: n + held[path] for path, n in common.items() if path in held}
+                break
+        else:
+            number = len(templates)
+            templates.append([held, held])
+        numbers[variant] = number
+    mains = [max(common, key=common.get) for _, common in templates]
+    return [(variant, number, mains[number]) for variant, number in numbers.items()]
+
+
+def main_slots(wrapper: list, main: str) -> list[str]:
+    """Paths of the wrapper's slots that hold the main text."""
+    inside = [path for path in dict.fromkeys(slot_paths(wrapper)) if "!" not in path]
+    if main == "article":
+        return [path for path in inside if ARTICLE & set(path.split("/"))]
+    return [path for path in inside if "header" not in path.split("/") and (holder(path) == main or path.startswith(f"{main}/"))]
 
 
 @F.pandas_udf(STREAM)
@@ -184,8 +230,16 @@ def page_streams(pages: pd.Series) -> pd.DataFrame:
     rows = []
     for page in pages:
         shape, characters = page_shape(page or "")
-        rows.append((json.dumps(shape), [{"path": p, "characters": n} for p, n in characters.items()]))
-    return pd.DataFrame(rows, columns=["shape", "slots"])
+        holders = text_holders(characters)
+        rows.append((json.dumps(shape), variant_of(holders), [{"path": p, "characters": n} for p, n in holders.items()]))
+    return pd.DataFrame(rows, columns=["shape", "variant", "holders"])
+
+
+@F.pandas_udf(TEMPLATES)
+def host_templates(hosts: pd.Series) -> pd.Series:
+    return pd.Series([[dict(zip(("variant", "template", "main"), row)) for row in joined_variants(
+        {v["variant"]: {h["path"]: h["characters"] for h in sorted(v["holders"], key=lambda h: h["path"])} for v in variants})]
+        for variants in hosts])
 
 
 @F.pandas_udf(StringType())
@@ -201,22 +255,27 @@ def joined_wrapper(groups: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(StructType().add("wrapper", StringType()).add("main_slots", ArrayType(StringType())))
-def described_wrapper(wrappers: pd.Series, slots: pd.Series) -> pd.DataFrame:
+def described_wrapper(wrappers: pd.Series, mains: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, held in zip(wrappers, slots):
+    for text, main in zip(wrappers, mains):
         wrapper = json.loads(text)
-        rows.append((wrapper_text(wrapper), main_slots(wrapper, {s["path"]: s["characters"] for s in held if s} if held is not None else {})))
+        rows.append((wrapper_text(wrapper), main_slots(wrapper, main)))
     return pd.DataFrame(rows, columns=["wrapper", "main_slots"])
 
 
-@F.pandas_udf(StringType())
-def text_in_slots(pages: pd.Series, slots: pd.Series) -> pd.Series:
-    result = []
-    for page, wanted in zip(pages, slots):
-        wanted = set(wanted if wanted is not None else ())
-        result.append("\n".join(content for containers, leaf, content in blocks(page or "")
-                                if content and slot_path(containers, leaf) in wanted))
-    return pd.Series(result)
+@F.pandas_udf(BLOCKS)
+def page_blocks(pages: pd.Series) -> pd.DataFrame:
+    """The variant of each page, and its blocks of text outside of what surrounds an article."""
+    rows = []
+    for page in pages:
+        found, characters = [], Counter()
+        for containers, leaf, content in blocks(page or ""):
+            path = slot_path(containers, leaf)
+            if content and "!" not in path:
+                found.append({"path": path, "content": content})
+                characters[path] += len(content)
+        rows.append((variant_of(text_holders(characters)), found))
+    return pd.DataFrame(rows, columns=["variant", "blocks"])
 
 
 def host_of(url: Column) -> Column:
@@ -224,20 +283,31 @@ def host_of(url: Column) -> Column:
 
 
 def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """host, wrapper (a regular expression as text) and main_slots (paths of the slots with main text)."""
+    """host, variant (of its pages), wrapper of the variant's template (a regular expression as text) and
+    main_slots (paths of the slots with main text)."""
     streams = staged(pages.select(host_of(F.col(url_col)).alias("host"), page_streams(html_col).alias("s"))
                      .select("host", "s.*"), "page-streams")
-    shapes = streams.select("host", "shape").distinct().withColumn("part", F.pmod(F.xxhash64("shape"), F.lit(PARTS)))
-    parts = shapes.groupBy("host", "part").agg(F.collect_list("shape").alias("shapes")).select(
-        "host", joined_wrapper("shapes").alias("shape"))
-    wrappers = parts.groupBy("host").agg(F.collect_list("shape").alias("shapes")).select("host", joined_wrapper("shapes").alias("wrapper"))
-    held = (streams.select("host", F.inline("slots")).groupBy("host", "path").agg(F.sum("characters").alias("characters"))
-            .groupBy("host").agg(F.collect_list(F.struct("path", "characters")).alias("slots")))
-    return wrappers.join(held, "host", "left").select("host", described_wrapper("wrapper", "slots").alias("w")).select("host", "w.*")
+    held = (streams.select("host", "variant", F.inline("holders")).groupBy("host", "variant", "path")
+            .agg(F.sum("characters").alias("characters"))
+            .groupBy("host", "variant").agg(F.collect_list(F.struct("path", "characters")).alias("holders")))
+    templates = staged(held.groupBy("host").agg(F.collect_list(F.struct("variant", "holders")).alias("variants"))
+                       .select("host", host_templates("variants").alias("t")).select("host", F.inline("t")), "page-templates")
+    shapes = (streams.select("host", "variant", "shape").distinct().join(templates, ["host", "variant"])
+              .withColumn("part", F.pmod(F.xxhash64("shape"), F.lit(PARTS))))
+    parts = shapes.groupBy("host", "template", "main", "part").agg(F.collect_list("shape").alias("shapes")).select(
+        "host", "template", "main", joined_wrapper("shapes").alias("shape"))
+    wrappers = parts.groupBy("host", "template", "main").agg(F.collect_list("shape").alias("shapes")).select(
+        "host", "template", "main", joined_wrapper("shapes").alias("wrapper"))
+    described = wrappers.select("host", "template", described_wrapper("wrapper", "main").alias("w")).select("host", "template", "w.*")
+    return templates.join(described, ["host", "template"]).select("host", "variant", "wrapper", "main_slots")
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The pages with one more column, main_text: blocks of the main text, joined by line feeds."""
-    wrappers = staged(host_wrappers(pages, url_col, html_col).select(F.col("host").alias("wrapper_host"), "main_slots"), "wrappers")
-    return (pages.join(wrappers, host_of(F.col(url_col)) == F.col("wrapper_host"), "left")
-            .withColumn("main_text", text_in_slots(html_col, "main_slots")).drop("wrapper_host", "main_slots"))
+    wrappers = staged(host_wrappers(pages, url_col, html_col).select(
+        F.col("host").alias("wrapper_host"), F.col("variant").alias("wrapper_variant"), "main_slots"), "wrappers")
+    main = F.filter("page_blocks.blocks", lambda block: F.array_contains("main_slots", block["path"]))
+    return (pages.withColumn("page_blocks", page_blocks(html_col))
+            .join(wrappers, (host_of(F.col(url_col)) == F.col("wrapper_host")) & (F.col("page_blocks.variant") == F.col("wrapper_variant")), "left")
+            .withColumn("main_text", F.coalesce(F.array_join(F.transform(main, lambda block: block["content"]), "\n"), F.lit("")))
+            .drop("page_blocks", "wrapper_host", "wrapper_variant", "main_slots"))
