@@ -42,11 +42,14 @@ CONTAINERS = frozenset("body main article section div nav header footer aside fo
 ARTICLE = frozenset("article main".split())
 #: Containers that are part of the text around them.
 CONTENT = frozenset("ul ol dl blockquote figure details".split())
-#: Elements, and words in class, id or role, that mark what surrounds an article.
+#: Elements, and names in class, id or role, that mark what surrounds an article.
 AROUND = frozenset("nav footer aside form dialog menu select button fieldset label "
                    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
                    "cookie cookies disqus gdpr masthead modal navbar navigation newsletter notice popup promo promotion related "
                    "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside those in a name: `site-footer`, `related-posts`. Others can turn its meaning, as in `no-sidebar`.
+BESIDE = frozenset("area bar block box button buttons container form group icons inner item items link links list menu "
+                   "message outer overlay panel post posts primary secondary section signup site wrap wrapper".split())
 PARTS = 64
 #: A host's templates with the most text, which pages with slightly other elements may join.
 LEADING_TEMPLATES = 64
@@ -58,10 +61,19 @@ BLOCKS = StructType().add("variant", StringType()).add("blocks", ArrayType(
     StructType().add("path", StringType()).add("content", StringType())))
 
 
+def names_surroundings(name: str) -> bool:
+    """Whether a whole class name, id or role says that an element surrounds the article."""
+    words = {word for word in re.split(r"[^a-z]+", name) if word}
+    return bool(words & AROUND) and words <= AROUND | BESIDE
+
+
 def label(name: str, attributes: str) -> str:
-    """An element's name, marked if it surrounds the article: `nav!`, `div!`."""
-    words = {name, *re.split(r"[^a-z0-9]+", " ".join("".join(m) for m in NAMES.findall(attributes)).lower())} if attributes else {name}
-    return f"{name}!" if words & AROUND else name
+    """An element's name, marked if it surrounds the article: `nav!`, `div!`. The page's body and the article
+    itself never do, whatever their class."""
+    if name == "body" or name in ARTICLE:
+        return name
+    names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split() if attributes else ()
+    return f"{name}!" if name in AROUND or any(map(names_surroundings, names)) else name
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, str]]:
