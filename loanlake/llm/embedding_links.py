@@ -6,8 +6,9 @@ in a whole piece meet there and are compared by their original coordinates. The
 with the logarithm of the number of vectors, so that buckets stay small, and as many rotations are
 learned as the wanted recall needs at the cosine limit.
 
-Vectors that are null, zero, or hold null or non-finite components link with nothing; so do vectors of
-another length than the first of the sample. Equal vectors are compared once and counted as often as they
+Vectors that are null, zero, or hold null or non-finite components link with nothing. Vectors link with
+those of their own length; each length has its own rotations, or, if it has few vectors, a single table
+with one key for all. Equal vectors are compared once and counted as often as they
 occur. An empty table gives no rows.
 """
 
@@ -17,6 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
@@ -66,7 +68,9 @@ def table_layout(n_vectors: int, n_bits: int) -> tuple[int, int]:
 
 
 def table_keys(vectors: np.ndarray, mean: np.ndarray, rotations: list[np.ndarray], width: int) -> np.ndarray:
-    """The key of every vector in every table."""
+    """The key of every vector in every table; without rotations, one key for all in a single table."""
+    if not rotations:
+        return np.zeros((len(vectors), 1), np.int64)
     weights = np.int64(1) << np.arange(width, dtype=np.int64)
     keys = []
     for rotation in rotations:
@@ -117,51 +121,61 @@ def cell_links(tables: pa.Array, cells: pa.Array) -> pa.Array:
     return pa.array(found, LINKS_ARROW)
 
 
-def _fitted_keys(vectors: DataFrame, n_vectors: int):
-    """A function from vectors to table keys, fitted on a sample spread over the whole table."""
+def _fitted_model(vectors: DataFrame, n_vectors: int) -> tuple[np.ndarray, list[np.ndarray], int]:
+    """Mean, rotations and key width for vectors of one length, fitted on a sample spread over all of them."""
     share = min(1.0, FIT_VECTORS / n_vectors)
     spread = F.pmod(F.xxhash64("id", F.lit(11)), F.lit(1 << 30)) < int(share * (1 << 30)) + 1
     sample = np.array([row[0] for row in vectors.where(spread).select("vector").limit(2 * FIT_VECTORS).collect()])
     unit = normalised(sample)
     mean = unit.mean(axis=0)
     width, n_rotations = table_layout(n_vectors, min(CODE_BITS, sample.shape[1]))
-    model = vectors.sparkSession.sparkContext.broadcast(
-        (mean, [learned_rotation(unit - mean, seed) for seed in range(n_rotations)], width))
+    return mean, [learned_rotation(unit - mean, seed) for seed in range(n_rotations)], width
+
+
+def _fitted_keys(vectors: DataFrame, counts: dict[int, int]):
+    """A function from vectors to table keys, fitted for every length that fills more than one block."""
+    models = vectors.sparkSession.sparkContext.broadcast({
+        length: _fitted_model(vectors.where(F.col("length") == length), n) for length, n in counts.items() if n > BLOCK_VECTORS})
 
     @F.arrow_udf(ArrayType(LongType()))
     def keys(batch: pa.Array) -> pa.Array:
-        matrix = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-        return pa.array(list(table_keys(matrix, *model.value)), pa.list_(pa.int64()))
+        lengths = pc.list_value_length(batch).to_numpy(zero_copy_only=False)
+        found: list = [None] * len(batch)
+        for length in np.unique(lengths).tolist():
+            rows = np.flatnonzero(lengths == length)
+            matrix = batch.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+            for row, key in zip(rows.tolist(), table_keys(matrix, *models.value.get(length, (None, [], 0)))):
+                found[row] = key
+        return pa.array(found, pa.list_(pa.int64()))
 
     return keys
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """id and vector of the rows that can link."""
-    vectors = table.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(
+    return table.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(
         F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0))
-    first = vectors.select(F.size("vector")).first()
-    return vectors.where(F.size("vector") == (first[0] if first else 0))
 
 
 def link_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """One row per input row: vec_id, n_links (other vectors linked directly) and component_id (the smallest
     id that links lead to)."""
     usable = usable_vectors(table, id_col, vector_col)
-    distinct = staged(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    n_vectors = distinct.count()
+    distinct = staged(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+                      .withColumn("length", F.size("vector")), "distinct-vectors")
+    counts_by_length = {row["length"]: row["count"] for row in distinct.groupBy("length").count().collect()}
     everything = table.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
-    if not n_vectors:
+    if not counts_by_length:
         return everything.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    keyed = staged(distinct.withColumn("keys", _fitted_keys(distinct, n_vectors)("vector")), "vector-keys")
-    placed = keyed.select("id", F.posexplode("keys").alias("table", "key"))
-    buckets = staged(placed.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    keyed = staged(distinct.withColumn("keys", _fitted_keys(distinct, counts_by_length)("vector")), "vector-keys")
+    placed = keyed.select("length", F.posexplode("keys").alias("table", "key"))
+    buckets = staged(placed.groupBy("length", "table", "key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     blocks = F.ceil(F.col("n") / BLOCK_VECTORS)
-    members = (keyed.select("*", F.posexplode("keys").alias("table", "key")).join(buckets, ["table", "key"])
+    members = (keyed.select("*", F.posexplode("keys").alias("table", "key")).join(buckets, ["length", "table", "key"])
                .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))))
-    cells = members.groupBy("table", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+    cells = members.groupBy("length", "table", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
         F.collect_list(F.struct("id", "copies", "block", "keys", "vector")).alias("members"))
     links = staged(cells.select(F.inline(cell_links("table", "members"))), "vector-links")
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))
