@@ -4,7 +4,9 @@ A rotation is learned so that the signs of a vector's rotated coordinates form a
 that loses little. Codes are cut into pieces, and every piece is a table of its own: vectors that agree
 in a whole piece meet there and are compared by their original coordinates. The width of a piece grows
 with the logarithm of the number of vectors, so that buckets stay small, and as many rotations are
-learned as the wanted recall needs at the cosine limit.
+learned as the wanted recall needs at the cosine limit. Codes are taken from centred vectors; where all
+vectors share a direction, centring widens the angles between them, and more rotations are learned. Where
+comparing all pairs costs less than that, all are compared.
 
 Vectors that are null, zero, or hold null or non-finite components link with nothing. Vectors link with
 those of their own length; each length has its own rotations, or, if it has few vectors, a single table
@@ -15,6 +17,7 @@ occur. An empty table gives no rows.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -40,31 +43,57 @@ def normalised(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def learned_rotation(centred: np.ndarray, seed: int) -> np.ndarray:
-    """Projection to code bits whose signs stay closest to the projected values.
+def principal_directions(centred: np.ndarray) -> np.ndarray:
+    """The directions, one in each column, in which the vectors vary most; one for each code bit."""
+    _, _, directions = np.linalg.svd(centred.T @ centred)
+    return directions[:CODE_BITS].T
+
+
+def learned_rotation(reduced: np.ndarray, seed: int) -> np.ndarray:
+    """Rotation to code bits whose signs stay closest to the rotated values.
 
-    Starts from the principal directions in a random rotation; then codes and rotation are fitted to
-    each other in turns.
+    Starts from a random rotation; then codes and rotation are fitted to each other in turns.
     """
-    n_bits = min(CODE_BITS, centred.shape[1])
-    _, _, directions = np.linalg.svd(centred.T @ centred)
-    reduced = centred @ directions[:n_bits].T
+    n_bits = reduced.shape[1]
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(n_bits, n_bits)))
     for _ in range(FIT_ROUNDS):
         left, _, right = np.linalg.svd(np.sign(reduced @ rotation).T @ reduced)
         rotation = (left @ right).T
-    return directions[:n_bits].T @ rotation
+    return rotation
 
 
-def table_layout(n_vectors: int, n_bits: int) -> tuple[int, int]:
-    """Bits of a table's key, and the number of rotations that reach the wanted recall.
+def bit_agreement(centred: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """For each vector, the probability that one bit of its code agrees with that of a vector at the cosine limit.
 
-    Two vectors at the cosine limit agree in one bit with probability 1 - angle / pi.
+    The other vector is as far from the mean and lies towards another vector of the sample. Two vectors
+    agree in one bit with probability 1 - angle / pi, where the angle is that of what codes are taken from.
+    """
+    length = np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), 1e-9)
+    ahead = centred / length
+    aside = np.roll(ahead, 1, axis=0)
+    aside = aside - (aside * ahead).sum(axis=1, keepdims=True) * ahead
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    cosine = np.clip(1 - (1 - LEAST_COSINE) / length ** 2, -1, 1)
+    left, right = ahead @ directions, (cosine * ahead + np.sqrt(1 - cosine ** 2) * aside) @ directions
+    norms = np.maximum(np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1), 1e-9)
+    return 1 - np.arccos(np.clip((left * right).sum(axis=1) / norms, -1, 1)) / math.pi
+
+
+def table_layout(n_vectors: int, n_bits: int, agreement: np.ndarray) -> tuple[int, int]:
+    """Bits of a table's key, and the number of rotations that reach the wanted recall; none if comparing all
+    pairs costs less.
+
+    A vector costs its bucket's size and VECTORS_PER_BUCKET more in every table.
     """
-    width = min(n_bits, max(4, math.ceil(math.log2(max(2, n_vectors / VECTORS_PER_BUCKET)))))
-    agree = (1 - math.acos(LEAST_COSINE) / math.pi) ** width
-    tables = math.log(1 - WANTED_RECALL) / math.log(1 - agree)
-    return width, math.ceil(tables / (n_bits // width))
+    widest = min(n_bits, max(4, math.ceil(math.log2(max(2, n_vectors / VECTORS_PER_BUCKET)))))
+    least_cost, layout = n_vectors + VECTORS_PER_BUCKET, (0, 0)
+    for width in range(1, widest + 1):
+        table_cost = n_vectors / 2 ** width + VECTORS_PER_BUCKET
+        most = int(least_cost / table_cost)
+        tables = 1 + bisect_left(range(1, most + 1), WANTED_RECALL, key=lambda n: 1 - np.mean((1 - agreement ** width) ** n))
+        if tables <= most:
+            least_cost, layout = tables * table_cost, (width, math.ceil(tables / (n_bits // width)))
+    return layout
 
 
 def table_keys(vectors: np.ndarray, mean: np.ndarray, rotations: list[np.ndarray], width: int) -> np.ndarray:
@@ -128,8 +157,10 @@ def _fitted_model(vectors: DataFrame, n_vectors: int) -> tuple[np.ndarray, list[
     sample = np.array([row[0] for row in vectors.where(spread).select("vector").limit(2 * FIT_VECTORS).collect()])
     unit = normalised(sample)
     mean = unit.mean(axis=0)
-    width, n_rotations = table_layout(n_vectors, min(CODE_BITS, sample.shape[1]))
-    return mean, [learned_rotation(unit - mean, seed) for seed in range(n_rotations)], width
+    directions = principal_directions(unit - mean)
+    width, n_rotations = table_layout(n_vectors, directions.shape[1], bit_agreement(unit - mean, directions))
+    reduced = (unit - mean) @ directions
+    return mean, [directions @ learned_rotation(reduced, seed) for seed in range(n_rotations)], width
 
 
 def _fitted_keys(vectors: DataFrame, counts: dict[int, int]):
