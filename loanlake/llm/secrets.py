@@ -24,10 +24,12 @@ ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 KNOWN_KINDS = [("assign", ASSIGN, 2, 8), ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]{32,}", 0, 32)]
 RANDOM_KIND = "random"
 RANDOM_TOKEN = r"[A-Za-z0-9+/_-]{24,}"
-#: encoding, what a token in it looks like, its alphabet. The first that fits is taken.
+#: encoding, what a token in it looks like, its alphabet. The first that fits is taken. All but base64 are
+#: written in either case and tested in lower case.
 ENCODINGS = [
     ("hex", r"^(?=.*[0-9])(?=.*[a-fA-F])([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
-    ("base32", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("base32", r"^(?=.*[2-7])(?=.*[a-zA-Z])([a-z2-7]+|[A-Z2-7]+)$", "abcdefghijklmnopqrstuvwxyz234567"),
+    ("base36", r"^(?=.*[0-9])(?=.*[a-zA-Z])([0-9a-z]+|[0-9A-Z]+)$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     ("base64", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+$",
      "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
@@ -133,7 +135,7 @@ def tested_tokens(text: Column, known: Column) -> Column:
             result = F.when(match["value"].rlike(shape), F.struct(
                 match["start"].alias("start"), match["end"].alias("end"),
                 F.concat(F.lit(f"{name}/"), length_class).alias("stratum"),
-                joint_p_step(F.lower(match["value"]) if name == "hex" else F.translate(match["value"], "-_", "+/"),
+                joint_p_step(F.translate(match["value"], "-_", "+/") if name == "base64" else F.lower(match["value"]),
                              alphabet).alias("p_step"))).otherwise(result)
         return result
 
