@@ -46,10 +46,15 @@ def family_of(language: str) -> str:
 
 
 def trigram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed codes of all byte trigrams, A to Z in lower case, and where each text starts."""
+    """Hashed codes of all byte trigrams, A to Z in lower case, and where each text starts.
+
+    Two spaces follow every text, so that no trigram reaches into the next one; texts must not be empty.
+    """
     content, bounds = utf8_bytes(texts)
     letters = np.concatenate([LOWERED[content], np.full(2, 32, np.uint8)]).astype(np.uint32)
-    packed = letters[:-2] << np.uint32(16) | letters[1:-1] << np.uint32(8) | letters[2:]
+    second, third, last = letters[1:-1].copy(), letters[2:].copy(), bounds[1:] - 1
+    second[last] = third[last] = third[last - 1] = 32
+    packed = letters[:-2] << np.uint32(16) | second << np.uint32(8) | third
     return packed * np.uint32(2654435769) >> np.uint32(32 - TRIGRAM_BITS), bounds
 
 
