@@ -104,15 +104,17 @@ def publish_contracts(spark: SparkSession, out_dir: str, stage_dir: str) -> None
 
 
 def incremental_refresh(spark: SparkSession, landing_dir: str, archive_dir: str | None, out_dir: str,
-                        checkpoint_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                        checkpoint_root: str, max_files_per_trigger: int | None = None,
+                        as_rows: bool = False) -> DataFrame:
     """Process every file that arrived since the last run, then republish; returns the yearly summary.
 
     Safe to call repeatedly: with nothing new the streams commit no batch
-    and no table is written.
+    and no table is written. With `as_rows`, lines and archives land as rows
+    of Parquet files.
     """
     stage_dir = f"{checkpoint_root}/staged"
     queries = [
-        landed_lines_stream(spark, landing_dir, max_files_per_trigger).writeStream
+        landed_lines_stream(spark, landing_dir, max_files_per_trigger, as_rows).writeStream
         .foreachBatch(lambda df, batch_id: stage_lines(df, batch_id, "text", out_dir, stage_dir))
         .option("checkpointLocation", f"{checkpoint_root}/text_stream")
         .trigger(availableNow=True)
@@ -120,7 +122,7 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, archive_dir: str
     ]
     if archive_dir:
         queries.append(
-            expand_archive_stream(archive_stream(spark, archive_dir, max_files_per_trigger))
+            expand_archive_stream(archive_stream(spark, archive_dir, max_files_per_trigger, as_rows))
             .writeStream
             .foreachBatch(lambda df, batch_id: stage_lines(archive_feed_lines(df), batch_id, "archive",
                                                            out_dir, stage_dir))

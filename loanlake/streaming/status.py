@@ -90,7 +90,8 @@ def read_latest_status(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def maintain_latest_status(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_root: str,
-                           max_files_per_trigger: int | None = None, snapshot_every: int = 16) -> DataFrame:
+                           max_files_per_trigger: int | None = None, snapshot_every: int = 16,
+                           as_rows: bool = False) -> DataFrame:
     """Fold newly landed performance files into each loan's latest status; return the current table.
 
     Once `snapshot_every` update batches have piled up after the latest
@@ -98,7 +99,7 @@ def maintain_latest_status(spark: SparkSession, landing_dir: str, out_dir: str,
     last batch it covers; readers then start from it, so reading the table
     costs one snapshot plus a bounded number of batches.
     """
-    updates = _status_rows(landed_lines_stream(spark, landing_dir, max_files_per_trigger))
+    updates = _status_rows(landed_lines_stream(spark, landing_dir, max_files_per_trigger, as_rows))
     state = updates.groupBy(*LOAN_KEY).agg(F.max("s").alias("s"))
     _run(
         state.writeStream.outputMode("update")
@@ -140,13 +141,13 @@ def read_accepted(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def validate_landed_lines(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_root: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, as_rows: bool = False) -> DataFrame:
     """Split newly landed lines into accepted and quarantined folders; return the whole quarantine.
 
     Lines of files whose name belongs to no known feed are quarantined too, with a null feed.
     """
     _run(
-        landed_lines_stream(spark, landing_dir, max_files_per_trigger).writeStream
+        landed_lines_stream(spark, landing_dir, max_files_per_trigger, as_rows).writeStream
         .foreachBatch(lambda df, batch_id: _validate_batch(df, batch_id, out_dir))
         .option("checkpointLocation", f"{checkpoint_root}/validation_stream")
         .trigger(availableNow=True)
@@ -174,7 +175,8 @@ def read_landed_archive_text(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def land_archives_continuously(spark: SparkSession, archive_dir: str, landing_dir: str, inventory_dir: str,
-                               checkpoint_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                               checkpoint_root: str, max_files_per_trigger: int | None = None,
+                               as_rows: bool = False) -> DataFrame:
     """Expand each newly arrived archive exactly once into agency/member text folders.
 
     Archives arrive in one folder per agency right below `archive_dir`, at any depth there.
@@ -185,7 +187,7 @@ def land_archives_continuously(spark: SparkSession, archive_dir: str, landing_di
     lines landed.
     """
     _run(
-        expand_archive_stream(archive_stream(spark, archive_dir, max_files_per_trigger)).writeStream
+        expand_archive_stream(archive_stream(spark, archive_dir, max_files_per_trigger, as_rows)).writeStream
         .foreachBatch(lambda df, batch_id: _land_batch(df, batch_id, archive_dir, landing_dir, inventory_dir))
         .option("checkpointLocation", f"{checkpoint_root}/archive_landing_stream")
         .trigger(availableNow=True)
