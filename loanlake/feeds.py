@@ -6,7 +6,6 @@ rule) so that one pipeline serves all of them instead of one copy per agency.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -77,6 +76,7 @@ class Feed:
     kind: str
     layout: tuple[str, ...]
     month_format: str
+    file_start: str  # what comes before the release in file names
     file_pattern: str
     release_pattern: str
     release_order: str  # "qy" when the quarter comes before the year in file names
@@ -92,48 +92,35 @@ class Feed:
     def index(self, field: str) -> int:
         return self.layout.index(field)
 
-    def matches_file(self, file_name: str) -> bool:
-        return re.fullmatch(self.file_pattern, file_name) is not None
-
 
 FREDDIE_ORIGINATION = Feed(
     table="freddie_orig_lines", agency=FREDDIE, kind=ORIGINATION,
     layout=FREDDIE_ORIGINATION_LAYOUT, month_format=YYYYMM,
-    file_pattern=r"historical_data1_Q[1-4]\d{4}(_r2)?\.txt",
+    file_start="historical_data1_Q", file_pattern=r"historical_data1_Q[1-4]\d{4}(_r2)?\.txt",
     release_pattern=r"Q([1-4])(\d{4})", release_order="qy",
 )
 FREDDIE_PERFORMANCE = Feed(
     table="freddie_perf_lines", agency=FREDDIE, kind=PERFORMANCE,
     layout=FREDDIE_PERFORMANCE_LAYOUT, month_format=YYYYMM,
-    file_pattern=r"historical_data1_time_Q[1-4]\d{4}(_r2)?\.txt",
+    file_start="historical_data1_time_Q", file_pattern=r"historical_data1_time_Q[1-4]\d{4}(_r2)?\.txt",
     release_pattern=r"Q([1-4])(\d{4})", release_order="qy",
 )
 FANNIE_ORIGINATION = Feed(
     table="fannie_acq_lines", agency=FANNIE, kind=ORIGINATION,
     layout=FANNIE_ORIGINATION_LAYOUT, month_format=MM_SLASH_YYYY,
-    file_pattern=r"Acquisition_\d{4}Q[1-4](_r2)?\.txt",
+    file_start="Acquisition_", file_pattern=r"Acquisition_\d{4}Q[1-4](_r2)?\.txt",
     release_pattern=r"(\d{4})Q([1-4])", release_order="yq",
 )
 FANNIE_PERFORMANCE = Feed(
     table="fannie_perf_lines", agency=FANNIE, kind=PERFORMANCE,
     layout=FANNIE_PERFORMANCE_LAYOUT, month_format=MM_SLASH_YYYY,
-    file_pattern=r"Performance_\d{4}Q[1-4](_r2)?\.txt",
+    file_start="Performance_", file_pattern=r"Performance_\d{4}Q[1-4](_r2)?\.txt",
     release_pattern=r"(\d{4})Q([1-4])", release_order="yq",
 )
 
 ALL_FEEDS = (FREDDIE_ORIGINATION, FREDDIE_PERFORMANCE, FANNIE_ORIGINATION, FANNIE_PERFORMANCE)
 ORIGINATION_FEEDS = (FREDDIE_ORIGINATION, FANNIE_ORIGINATION)
 PERFORMANCE_FEEDS = (FREDDIE_PERFORMANCE, FANNIE_PERFORMANCE)
-FEEDS_BY_TABLE = {feed.table: feed for feed in ALL_FEEDS}
-
-
-def feed_for_file(file_name: str) -> Feed | None:
-    """The feed a release file belongs to, judged by its name alone."""
-    for feed in ALL_FEEDS:
-        if feed.matches_file(file_name):
-            return feed
-    return None
-
 
 # The 15 origination columns both agencies share, in published order.
 CONTRACT_TEXT_COLUMNS = (

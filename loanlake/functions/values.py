@@ -119,22 +119,10 @@ def col(sql: str) -> Column:
     return F.expr(sql)
 
 
-def finite_double_col(name: str) -> Column:
-    return F.expr(finite_double(quoted(name)))
-
-
 def integer_value_col(name: str) -> Column:
     return F.expr(integer_value(quoted(name)))
 
 
-def month_year_col(name: str, month_format: str) -> Column:
-    return F.expr(month_year(quoted(name), month_format))
-
-
-def month_number_col(name: str, month_format: str) -> Column:
-    return F.expr(month_number(quoted(name), month_format))
-
-
 def month_start_date_col(name: str, month_format: str) -> Column:
     return F.expr(month_start_date(quoted(name), month_format))
 

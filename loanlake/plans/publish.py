@@ -7,6 +7,7 @@ folder the caller passes) and returns what it wrote, read back.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,8 @@ from ..feeds import (
     declared_struct,
 )
 from ..operators import analytics
-from ..operators.contract import CONTRACT_COLUMNS, contract_base, impute_credit_score
-from ..operators.layout import lines_without_feed, rejected_lines
-from ..operators.performance import performance_rows
+from ..operators.contract import CONTRACT_COLUMNS, contract_rows, impute_credit_score
+from ..operators.performance import build_loan_performance
 from ..session import checkpoint_dir, job_folder, warehouse_dir
 from ..sinks.tables import (
     conform_to,
@@ -39,7 +39,9 @@ from ..sinks.tables import (
     write_partitioned,
 )
 from ..sources.archives import archive_feed_lines, read_release_files, read_release_table, scan_zip_archives
-from ..sources.lines import LINE_COLUMNS, LINE_TABLE_SCHEMA, feed_lines, read_landed_text, read_line_table
+from ..sources.lines import read_landed_text, read_line_table
+from ..sources.releases import archive_in_range, in_quarter_range, release_year_quarter
+from ..sources.staged import accepted_by_feed, by_file_name, of_feed, set_aside, stage_lines
 from .inputs import loan_contract, loan_performance
 from .origination import avg_rate_by_year, conform_loan_contract
 from .performance import conform_monthly_performance, conform_msa_mapping
@@ -51,83 +53,101 @@ def _refresh_folder(spark: SparkSession, data_dir: str) -> str:
     return job_folder(warehouse_dir(spark), "full_refresh", data_dir)
 
 
-def refresh_from_lines(spark: SparkSession, lines_by_feed: dict, mixed_lines: DataFrame, out_dir: str,
-                       stage_dir: str) -> DataFrame:
-    """Rebuild loan_contract, loan_performance, the yearly summary and the quarantine.
+def publish_loan_tables(staged_lines: DataFrame, out_dir: str, stage_dir: str) -> DataFrame:
+    """Write loan_contract, loan_performance and the quarantine from staged lines; return the parsed contract rows.
 
-    Parsed contract rows are staged once before imputation: the medians and
-    the imputed table both read the staged rows instead of re-parsing the
-    raw text. Performance rows need no global value, so they go straight
-    from raw lines to the published table in one narrow stage. Of `mixed_lines`,
-    those whose file name belongs to no feed go to the quarantine.
+    Contract rows are stored once before imputation: the medians and the imputed table both read them instead
+    of parsing text again. Performance rows need no global value, so they go straight from text to the
+    published table in one narrow stage.
     """
-    quarantine = reduce(DataFrame.unionByName, [rejected_lines(lines, feed) for feed, lines in lines_by_feed.items()],
-                        lines_without_feed(mixed_lines))
-    write_parquet_table(quarantine, f"{out_dir}/quarantine")
+    spark = staged_lines.sparkSession
+    write_parquet_table(set_aside(staged_lines), f"{out_dir}/quarantine")
+    write_parquet_table(contract_rows(accepted_by_feed(staged_lines, ORIGINATION)), f"{stage_dir}/contract_rows")
+    contracts = read_parquet_table(spark, f"{stage_dir}/contract_rows", LOAN_CONTRACT_SCHEMA)
+    write_parquet_table(impute_credit_score(contracts).select(*CONTRACT_COLUMNS), f"{out_dir}/loan_contract")
+    write_parquet_table(build_loan_performance(accepted_by_feed(staged_lines, PERFORMANCE)), f"{out_dir}/loan_performance")
+    return contracts
 
-    contracts = reduce(DataFrame.unionByName, [
-        contract_base(lines, feed) for feed, lines in lines_by_feed.items() if feed.kind == ORIGINATION
-    ])
-    write_parquet_table(contracts, f"{stage_dir}/contract_rows")
-    staged = read_parquet_table(spark, f"{stage_dir}/contract_rows", LOAN_CONTRACT_SCHEMA)
-    write_parquet_table(impute_credit_score(staged).select(*CONTRACT_COLUMNS), f"{out_dir}/loan_contract")
 
-    monthly = reduce(DataFrame.unionByName, [
-        performance_rows(lines, feed) for feed, lines in lines_by_feed.items() if feed.kind == PERFORMANCE
-    ])
-    write_parquet_table(monthly, f"{out_dir}/loan_performance")
-
-    summary = analytics.avg_rate_by_year(staged)
-    write_declared_parquet(summary, RATE_SUMMARY_DECLARED, f"{out_dir}/{SUMMARY_TABLE}")
-    published = read_parquet_table(spark, f"{out_dir}/loan_contract", LOAN_CONTRACT_SCHEMA)
-    return analytics.avg_rate_by_year(published)
+def _refresh(parts: list[DataFrame], out_dir: str, stage_dir: str) -> DataFrame:
+    contracts = publish_loan_tables(stage_lines(parts, f"{stage_dir}/lines"), out_dir, stage_dir)
+    write_declared_parquet(analytics.avg_rate_by_year(contracts), RATE_SUMMARY_DECLARED, f"{out_dir}/{SUMMARY_TABLE}")
+    return analytics.avg_rate_by_year(read_parquet_table(contracts.sparkSession, f"{out_dir}/loan_contract", LOAN_CONTRACT_SCHEMA))
 
 
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild every published table from all landed lines and all release archives.
 
-    Archive members are expanded once into a staged table; each member's file
-    name decides its feed. Returns the yearly summary of the rebuilt tables.
+    Every line is read and every archive opened once; a member's file name decides its feed, and lines whose
+    file name belongs to no feed go to the quarantine. Returns the yearly summary of the rebuilt tables.
     """
-    out = out_dir or _refresh_folder(spark, data_dir)
-    stage = job_folder(checkpoint_dir(spark), "full_refresh_stage", data_dir)
-    write_parquet_table(archive_feed_lines(scan_zip_archives(read_release_table(spark, data_dir))),
-                        f"{stage}/archive_lines")
-    archived = spark.read.schema(LINE_TABLE_SCHEMA).parquet(f"{stage}/archive_lines").select(*LINE_COLUMNS)
-    lines_by_feed = {
-        feed: read_line_table(spark, data_dir, feed).unionByName(feed_lines(archived, feed)) for feed in ALL_FEEDS
-    }
-    return refresh_from_lines(spark, lines_by_feed, archived, out, stage)
+    archived = by_file_name(archive_feed_lines(scan_zip_archives(read_release_table(spark, data_dir))))
+    landed = [of_feed(read_line_table(spark, data_dir, feed), feed) for feed in ALL_FEEDS]
+    return _refresh([*landed, archived], out_dir or _refresh_folder(spark, data_dir),
+                    job_folder(checkpoint_dir(spark), "full_refresh_stage", data_dir))
 
 
 def full_refresh_from_files(spark: SparkSession, landing_dir: str, archive_dir: str | None, out_dir: str,
                             stage_dir: str | None = None) -> DataFrame:
     """The full refresh over raw files: landed text files and ZIP releases in landing folders.
 
-    A text file's name decides its feed and its modification time is its
-    landing time; archives are read with the binary file source and expanded
-    once into a staged table, as in `full_refresh`.
+    A text file's name decides its feed and its modification time is its landing time; archives are read
+    with the binary file source.
     """
-    stage = stage_dir or job_folder(checkpoint_dir(spark), "full_refresh_files_stage", out_dir)
-    landed = read_landed_text(spark, landing_dir)
+    parts = [by_file_name(read_landed_text(spark, landing_dir))]
     if archive_dir:
-        write_parquet_table(archive_feed_lines(scan_zip_archives(read_release_files(spark, archive_dir))),
-                            f"{stage}/archive_lines")
-        archived = spark.read.schema(LINE_TABLE_SCHEMA).parquet(f"{stage}/archive_lines").select(*LINE_COLUMNS)
-        landed = landed.unionByName(archived)
-    lines_by_feed = {feed: feed_lines(landed, feed) for feed in ALL_FEEDS}
-    return refresh_from_lines(spark, lines_by_feed, landed, out_dir, stage)
+        parts.append(by_file_name(archive_feed_lines(scan_zip_archives(read_release_files(spark, archive_dir)))))
+    return _refresh(parts, out_dir, stage_dir or job_folder(checkpoint_dir(spark), "full_refresh_files_stage", out_dir))
 
 
-def dashboard_rate_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The published yearly summary, read back in full, as the (year, rate) series in year order."""
+def load_quarter_range(spark: SparkSession, data_dir: str, first: str = "2017Q1", last: str = "2018Q3",
+                       out_dir: str | None = None) -> DataFrame:
+    """Load the loan tables from the releases of an inclusive quarter range, landed as text or still zipped.
+
+    Releases outside the range are skipped by file name, before their lines are read, and archives named for
+    one are never opened. A member's feed follows from how its name starts; members without a feed or a
+    release go to the quarantine with the lines of the wrong width. Returns, per agency and release, the rows
+    that its lines gave each table and the lines rejected.
+    """
+    releases = read_release_table(spark, data_dir).where(archive_in_range(first, last))
+    archived = archive_feed_lines(scan_zip_archives(releases))
+    name, released = F.col("file_name"), {feed: release_year_quarter(feed) for feed in ALL_FEEDS}
+    feed_table = F.coalesce(*[F.when(name.startswith(f.file_start) & released[f][0].isNotNull(), f.table) for f in ALL_FEEDS])
+    wanted = reduce(or_, [in_quarter_range(feed, first, last) for feed in ALL_FEEDS])
+    landed = [of_feed(read_line_table(spark, data_dir, f).where(in_quarter_range(f, first, last)), f) for f in ALL_FEEDS]
+
+    out = out_dir or job_folder(warehouse_dir(spark), "load_quarter_range", data_dir)
+    stage = job_folder(checkpoint_dir(spark), "load_quarter_range_stage", data_dir)
+    staged = stage_lines([*landed, archived.withColumn("feed", feed_table).where(wanted | F.col("feed").isNull())], f"{stage}/lines")
+    publish_loan_tables(staged, out, stage)
+
+    lines = staged.where(F.col("feed").isNotNull()).groupBy("feed", "accepted", "file_name").agg(F.count("*").alias("n"))
+    of = lambda column: F.coalesce(*[F.when(F.col("feed") == f.table, column(f)) for f in ALL_FEEDS])
+    total = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(F.lit(0))).alias
+    return lines.groupBy(
+        of(lambda f: F.lit(f.agency_id)).alias("agency_id"), of(lambda f: released[f][0]).alias("release_year"),
+        of(lambda f: released[f][1]).alias("release_quarter"),
+    ).agg(total(F.col("accepted") & of(lambda f: F.lit(f.kind == ORIGINATION)))("contract_rows"),
+          total(F.col("accepted") & of(lambda f: F.lit(f.kind == PERFORMANCE)))("performance_rows"),
+          total(~F.col("accepted"))("rejected_lines"))
+
+
+def published_table(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """A table that the full refresh published for this input, with its stored types.
+
+    The refresh runs first if it has not published anything there yet.
+    """
     out = out_dir or _refresh_folder(spark, data_dir)
-    path = f"{out}/{SUMMARY_TABLE}"
     try:
-        spark.read.parquet(path)  # fails when nothing has been published there yet
+        return read_parquet_table(spark, f"{out}/{name}")
     except AnalysisException:
         full_refresh(spark, data_dir, out)
-    table = read_parquet_table(spark, path, RATE_SUMMARY_DECLARED)
+    return read_parquet_table(spark, f"{out}/{name}")
+
+
+def dashboard_rate_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The published yearly summary, read back in full, as the (year, rate) series in year order."""
+    table = published_table(spark, data_dir, SUMMARY_TABLE, out_dir)
     series = table.select("originate_year", F.col("avg_interest_rate").cast("double").alias("avg_interest_rate"))
     return series.orderBy(F.asc_nulls_last("originate_year"))
 
@@ -145,7 +165,7 @@ def read_warehouse_table(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or job_folder(warehouse_dir(spark), "read_warehouse_table", data_dir)
     path = f"{out}/loan_contract"
     write_parquet_table(loan_contract(spark, data_dir), path)
-    return read_parquet_table(spark, path, LOAN_CONTRACT_SCHEMA)
+    return read_parquet_table(spark, path)
 
 
 def write_catalog_overwrite(spark: SparkSession, data_dir: str, table: str | None = None,

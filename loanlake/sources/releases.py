@@ -7,11 +7,13 @@ ending `_r2` is a later re-delivery of the same release.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..feeds import Feed
+from ..feeds import ALL_FEEDS, Feed
 
 QUARTER_TEXT = r"^\s*(\d{4})\s*Q([1-4])\s*$"
 
@@ -47,12 +49,27 @@ def release_year_quarter(feed: Feed, file_name: Column | str = "file_name") -> t
     return year, quarter
 
 
-def in_quarter_range(feed: Feed, first: str, last: str, file_name: Column | str = "file_name") -> Column:
-    """Predicate: the line's release lies in the inclusive range [first, last]."""
+def in_quarter_range(feed: Feed, first: str, last: str, file_name: str = "file_name") -> Column:
+    """Predicate: the line's release lies in the inclusive range [first, last].
+
+    It names the beginning of every file name of the range, a form by which Parquet skips the row groups of
+    other releases unread.
+    """
+    lo, hi = check_range(first, last)
+    starts = []
+    for index in range(lo, hi + 1):
+        year, quarter = divmod(index, 4)
+        release = f"{quarter + 1}{year:04d}" if feed.release_order == "qy" else f"{year:04d}Q{quarter + 1}"
+        starts.append(F.col(file_name).startswith(feed.file_start + release))
+    return reduce(or_, starts)
+
+
+def archive_in_range(first: str, last: str, path: str = "path") -> Column:
+    """Predicate: the archive's own name gives a release in the inclusive range, or none at all."""
     lo, hi = check_range(first, last)
-    year, quarter = release_year_quarter(feed, file_name)
-    index = year * F.lit(4) + quarter - F.lit(1)
-    return index.between(lo, hi)
+    name = F.substring_index(F.col(path), "/", -1)
+    indexes = [year * 4 + quarter - 1 for year, quarter in (release_year_quarter(feed, name) for feed in ALL_FEEDS)]
+    return F.coalesce(F.coalesce(*indexes).between(lo, hi), F.lit(True))
 
 
 def scan_quarter_range(lines: DataFrame, feed: Feed, first: str, last: str) -> DataFrame:

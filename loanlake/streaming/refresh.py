@@ -19,12 +19,9 @@ rebuilt from the staged rows with the medians of everything arrived so far.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..feeds import (
-    ALL_FEEDS,
     LOAN_CONTRACT_SCHEMA,
     LOAN_PERFORMANCE_SCHEMA,
     ORIGINATION,
@@ -34,16 +31,15 @@ from ..feeds import (
 from ..operators import analytics
 from ..operators.contract import (
     CONTRACT_COLUMNS,
-    contract_base,
+    contract_rows,
     impute_credit_score,
     median_from_histograms,
     score_histogram,
 )
-from ..operators.layout import lines_without_feed, rejected_lines
-from ..operators.performance import performance_rows
+from ..operators.performance import build_loan_performance
 from ..sinks.tables import write_declared_parquet, write_parquet_table, written_folders
 from ..sources.archives import archive_feed_lines
-from ..sources.lines import feed_lines
+from ..sources.staged import accepted_by_feed, by_file_name, set_aside, stage_lines
 from .landing import archive_stream, expand_archive_stream, landed_lines_stream
 
 QUARANTINE_SCHEMA = "feed string, file_name string, line string, width int, expected int"
@@ -51,25 +47,19 @@ HISTOGRAM_SCHEMA = "agency_id string, credit_score int, n bigint"
 RATE_PARTIALS_SCHEMA = f"originate_year int, rate_total {analytics.SUM_TYPE}, rate_count bigint"
 
 
-def stage_lines(lines: DataFrame, batch_id: int, source: str, out_dir: str, stage_dir: str) -> None:
-    """Parse one micro-batch of landed lines into the staged and published folders."""
-    lines = lines.persist()
-    try:
-        folder = f"{source}-{batch_id:08d}"
-        by_feed = {feed: feed_lines(lines, feed) for feed in ALL_FEEDS}
-        write_parquet_table(reduce(DataFrame.unionByName, [rejected_lines(x, f) for f, x in by_feed.items()],
-                                   lines_without_feed(lines)),
-                            f"{out_dir}/quarantine/{folder}")
-        contracts = reduce(DataFrame.unionByName,
-                           [contract_base(x, f) for f, x in by_feed.items() if f.kind == ORIGINATION])
-        write_parquet_table(contracts, f"{stage_dir}/contract_rows/{folder}")
-        staged = _read_staged(lines.sparkSession, f"{stage_dir}/contract_rows/{folder}", LOAN_CONTRACT_SCHEMA)
-        write_parquet_table(score_histogram(staged), f"{stage_dir}/score_histograms/{folder}")
-        write_parquet_table(analytics.rate_partials(staged, ["originate_year"]), f"{stage_dir}/rate_partials/{folder}")
-        monthly = [performance_rows(x, f) for f, x in by_feed.items() if f.kind == PERFORMANCE]
-        write_parquet_table(reduce(DataFrame.unionByName, monthly), f"{out_dir}/loan_performance/{folder}")
-    finally:
-        lines.unpersist()
+def parse_batch(lines: DataFrame, batch_id: int, source: str, out_dir: str, stage_dir: str) -> None:
+    """Parse one micro-batch of landed lines into the staged and published folders.
+
+    The batch's lines are stored once, by feed, in a folder that the source's next batch replaces.
+    """
+    folder = f"{source}-{batch_id:08d}"
+    staged_lines = stage_lines([by_file_name(lines)], f"{stage_dir}/lines/{source}")
+    write_parquet_table(set_aside(staged_lines), f"{out_dir}/quarantine/{folder}")
+    write_parquet_table(contract_rows(accepted_by_feed(staged_lines, ORIGINATION)), f"{stage_dir}/contract_rows/{folder}")
+    staged = _read_staged(lines.sparkSession, f"{stage_dir}/contract_rows/{folder}", LOAN_CONTRACT_SCHEMA)
+    write_parquet_table(score_histogram(staged), f"{stage_dir}/score_histograms/{folder}")
+    write_parquet_table(analytics.rate_partials(staged, ["originate_year"]), f"{stage_dir}/rate_partials/{folder}")
+    write_parquet_table(build_loan_performance(accepted_by_feed(staged_lines, PERFORMANCE)), f"{out_dir}/loan_performance/{folder}")
 
 
 def _read_staged(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -115,7 +105,7 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, archive_dir: str
     stage_dir = f"{checkpoint_root}/staged"
     queries = [
         landed_lines_stream(spark, landing_dir, max_files_per_trigger, as_rows).writeStream
-        .foreachBatch(lambda df, batch_id: stage_lines(df, batch_id, "text", out_dir, stage_dir))
+        .foreachBatch(lambda df, batch_id: parse_batch(df, batch_id, "text", out_dir, stage_dir))
         .option("checkpointLocation", f"{checkpoint_root}/text_stream")
         .trigger(availableNow=True)
         .start()
@@ -124,8 +114,7 @@ def incremental_refresh(spark: SparkSession, landing_dir: str, archive_dir: str
         queries.append(
             expand_archive_stream(archive_stream(spark, archive_dir, max_files_per_trigger, as_rows))
             .writeStream
-            .foreachBatch(lambda df, batch_id: stage_lines(archive_feed_lines(df), batch_id, "archive",
-                                                           out_dir, stage_dir))
+            .foreachBatch(lambda df, batch_id: parse_batch(archive_feed_lines(df), batch_id, "archive", out_dir, stage_dir))
             .option("checkpointLocation", f"{checkpoint_root}/archive_stream")
             .trigger(availableNow=True)
             .start()

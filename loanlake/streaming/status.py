@@ -24,13 +24,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..feeds import ALL_FEEDS, PERFORMANCE_FEEDS
-from ..operators.layout import accepted_lines, lines_without_feed, rejected_lines
+from ..feeds import PERFORMANCE_FEEDS
 from ..operators.loans import LOAN_KEY
 from ..operators.performance import performance_rows
-from ..sinks.tables import write_parquet_table, written_folders
+from ..sinks.tables import read_parquet_table, write_parquet_table, written_folders
 from ..sources.archives import agency_below, archive_text
 from ..sources.lines import feed_lines
+from ..sources.staged import by_file_name, set_aside, stage_lines
 from .landing import archive_stream, expand_archive_stream, landed_lines_stream
 
 STATUS_STRUCT = ("struct<y:int,m:int,t:timestamp,l:string,upb:double,dq:string,zb:string>")
@@ -115,21 +115,11 @@ def maintain_latest_status(spark: SparkSession, landing_dir: str, out_dir: str,
     return read_latest_status(spark, out_dir)
 
 
-def _validate_batch(lines: DataFrame, batch_id: int, out_dir: str) -> None:
-    lines = lines.persist()
-    try:
-        folder = f"{batch_id:08d}"
-        by_feed = {feed: feed_lines(lines, feed) for feed in ALL_FEEDS}
-        rejected = reduce(DataFrame.unionByName, [rejected_lines(x, f) for f, x in by_feed.items()],
-                          lines_without_feed(lines))
-        accepted = reduce(DataFrame.unionByName, [
-            accepted_lines(x, f).select(F.lit(f.table).alias("feed"), "file_name", "landed_at", "line")
-            for f, x in by_feed.items()
-        ])
-        write_parquet_table(rejected, f"{out_dir}/quarantine/{folder}")
-        write_parquet_table(accepted, f"{out_dir}/accepted/{folder}")
-    finally:
-        lines.unpersist()
+def _validate_batch(lines: DataFrame, batch_id: int, out_dir: str, stage_dir: str) -> None:
+    staged = stage_lines([by_file_name(lines)], stage_dir)
+    write_parquet_table(set_aside(staged), f"{out_dir}/quarantine/{batch_id:08d}")
+    write_parquet_table(staged.where("accepted").select("feed", "file_name", "landed_at", "line"),
+                        f"{out_dir}/accepted/{batch_id:08d}")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -148,7 +138,7 @@ def validate_landed_lines(spark: SparkSession, landing_dir: str, out_dir: str, c
     """
     _run(
         landed_lines_stream(spark, landing_dir, max_files_per_trigger, as_rows).writeStream
-        .foreachBatch(lambda df, batch_id: _validate_batch(df, batch_id, out_dir))
+        .foreachBatch(lambda df, batch_id: _validate_batch(df, batch_id, out_dir, f"{checkpoint_root}/validation_lines"))
         .option("checkpointLocation", f"{checkpoint_root}/validation_stream")
         .trigger(availableNow=True)
         .start()
@@ -156,16 +146,14 @@ def validate_landed_lines(spark: SparkSession, landing_dir: str, out_dir: str, c
     return read_quarantine(spark, out_dir)
 
 
-def _land_batch(expanded: DataFrame, batch_id: int, archive_dir: str, landing_dir: str, inventory_dir: str) -> None:
-    expanded = expanded.withColumn("agency", agency_below(archive_dir, "archive")).persist()
-    try:
-        rows = archive_text(expanded).select("line", "agency", "member", F.lit(batch_id).cast("long").alias("batch"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
-         .partitionBy("agency", "member", "batch").text(landing_dir))
-        inventory = expanded.select("agency", "member", "archive").distinct()
-        write_parquet_table(inventory, f"{inventory_dir}/{batch_id:08d}")
-    finally:
-        expanded.unpersist()
+def _land_batch(expanded: DataFrame, batch_id: int, archive_dir: str, landing_dir: str, inventory_dir: str,
+                stage_dir: str) -> None:
+    write_parquet_table(expanded.select(agency_below(archive_dir, "archive").alias("agency"), "member", "archive", "line"), stage_dir)
+    members = read_parquet_table(expanded.sparkSession, stage_dir)
+    rows = archive_text(members).select("line", "agency", "member", F.lit(batch_id).cast("long").alias("batch"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
+     .partitionBy("agency", "member", "batch").text(landing_dir))
+    write_parquet_table(members.select("agency", "member", "archive").distinct(), f"{inventory_dir}/{batch_id:08d}")
 
 
 def read_landed_archive_text(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -188,7 +176,8 @@ def land_archives_continuously(spark: SparkSession, archive_dir: str, landing_di
     """
     _run(
         expand_archive_stream(archive_stream(spark, archive_dir, max_files_per_trigger, as_rows)).writeStream
-        .foreachBatch(lambda df, batch_id: _land_batch(df, batch_id, archive_dir, landing_dir, inventory_dir))
+        .foreachBatch(lambda df, batch_id: _land_batch(df, batch_id, archive_dir, landing_dir, inventory_dir,
+                                                        f"{checkpoint_root}/archive_lines"))
         .option("checkpointLocation", f"{checkpoint_root}/archive_landing_stream")
         .trigger(availableNow=True)
         .start()
