@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import archives, audits, origination, performance, publish
+from .plans import archives, audits, credit, origination, performance, publish
 from .session import build_session
 from .streaming import refresh
 
-JOB_MODULES = (origination, performance, audits, archives, publish)
+JOB_MODULES = (origination, performance, credit, audits, archives, publish)
 
 
 def available_jobs() -> dict:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..feeds import CONTRACT_DOUBLE_COLUMNS, ORIGINATION, PERFORMANCE_DOUBLE_COLUMNS, Feed
+from ..functions.values import finite_double, integer_value, month_year, quoted
 from .joins import null_safe_join
-from .layout import line_width, split_fields
+from .layout import bind_layout, line_width, split_fields
 
 
 def _only_repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -89,3 +91,22 @@ def release_inventory(lines: DataFrame, feed_table: str, width: int, id_index: i
         F.count("_loan").alias("loans"),
     )
     return per_file.select(F.lit(feed_table).alias("feed"), "file_name", "landed_at", "lines", "accepted", "loans")
+
+
+def unusable_values(lines: DataFrame, feed: Feed) -> DataFrame:
+    """(agency_id, column_name, value) for each raw value that the typed loan tables turn into null.
+
+    Checked are the numbers and months of the feed's accepted lines; empty fields are unknown, not unusable.
+    A value is the field's exact text. Each line is parsed once and gives rows only for what fails.
+    """
+    if feed.kind == ORIGINATION:
+        typed = {c: finite_double(quoted(c)) for c in CONTRACT_DOUBLE_COLUMNS}
+        typed |= {"credit_score": integer_value("credit_score"), "first_payment_date": month_year("first_payment_date", feed.month_format)}
+    else:
+        typed = {c: finite_double(quoted(c)) for c in PERFORMANCE_DOUBLE_COLUMNS if c in feed.layout}
+        typed |= {"report_period": month_year("report_period", feed.month_format)}
+    failed = F.array_compact(F.array(*[
+        F.when(F.col(c).isNotNull() & F.expr(value).isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+        for c, value in typed.items()]))
+    found = bind_layout(lines, feed, fields=tuple(typed), keep=()).select(failed.alias("failed")).where(F.size("failed") > 0)
+    return found.select(F.lit(feed.agency_id).alias("agency_id"), F.inline("failed"))

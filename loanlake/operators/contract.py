@@ -22,7 +22,7 @@ from ..feeds import (
     LOAN_CONTRACT_SCHEMA,
     Feed,
 )
-from ..functions.names import canonical_seller, recode_channel
+from ..functions.names import folded_seller, recode_channel
 from ..functions.values import (
     finite_double,
     integer_value,
@@ -37,6 +37,8 @@ from .unions import checked_union
 
 CONTRACT_COLUMNS = tuple(f.name for f in LOAN_CONTRACT_SCHEMA.fields)
 _SHARED_FIELDS = tuple(c for c in CONTRACT_TEXT_COLUMNS if c != "agency_id")
+# Ordered (beginning, name) rules by which a caller folds further lender names.
+SellerRules = tuple[tuple[str, str], ...]
 
 
 def agency_id_for(agency: str) -> str:
@@ -78,7 +80,7 @@ def with_first_payment_timestamp(df: DataFrame, feed: Feed) -> DataFrame:
     return df.withColumn("first_payment_date_formatted", F.expr(month_start_timestamp(x, feed.month_format)))
 
 
-def contract_expressions(feed: Feed) -> dict[str, str]:
+def contract_expressions(feed: Feed, seller_rules: SellerRules = ()) -> dict[str, str]:
     """Published contract columns as SQL over the bound text fields of `feed`."""
     exprs = {c: quoted(c) for c in CONTRACT_TEXT_COLUMNS if c != "agency_id"}
     exprs.update({c: finite_double(quoted(c)) for c in CONTRACT_DOUBLE_COLUMNS})
@@ -87,7 +89,7 @@ def contract_expressions(feed: Feed) -> dict[str, str]:
         "agency_id": f"'{agency_id_for(feed.agency)}'",
         "credit_score": integer_value(quoted("credit_score")),
         "channel": recode_channel(quoted("channel"), feed.agency),
-        "seller_name": canonical_seller(quoted("seller_name")),
+        "seller_name": folded_seller(quoted("seller_name"), seller_rules),
         "originate_year": month_year(first_payment, feed.month_format),
         "originate_month": month_number(first_payment, feed.month_format),
         "first_payment_date_formatted": month_start_timestamp(first_payment, feed.month_format),
@@ -95,7 +97,7 @@ def contract_expressions(feed: Feed) -> dict[str, str]:
     return exprs
 
 
-def contract_base(lines: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> DataFrame:
+def contract_base(lines: DataFrame, feed: Feed, keep: tuple[str, ...] = (), seller_rules: SellerRules = ()) -> DataFrame:
     """Cleaned origination rows with every step but imputation.
 
     credit_score holds the raw score (its integer value or null), so the
@@ -103,7 +105,7 @@ def contract_base(lines: DataFrame, feed: Feed, keep: tuple[str, ...] = ()) -> D
     All cleaning happens in one projection over the bound fields.
     """
     bound = bind_layout(lines, feed, fields=_SHARED_FIELDS, keep=keep)
-    exprs = contract_expressions(feed)
+    exprs = contract_expressions(feed, seller_rules)
     return bound.selectExpr(*[quoted(c) for c in keep], *[f"{exprs[c]} AS {c}" for c in CONTRACT_COLUMNS])
 
 
@@ -169,12 +171,13 @@ def union_origination(freddie: DataFrame, fannie: DataFrame) -> DataFrame:
     return checked_union(freddie, fannie)
 
 
-def contract_rows(origination_lines: dict[Feed, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
+def contract_rows(origination_lines: dict[Feed, DataFrame], keep: tuple[str, ...] = (),
+                  seller_rules: SellerRules = ()) -> DataFrame:
     """Unified pre-imputation contract rows of every given origination feed."""
-    parts = [contract_base(lines, feed, keep=keep) for feed, lines in origination_lines.items()]
+    parts = [contract_base(lines, feed, keep=keep, seller_rules=seller_rules) for feed, lines in origination_lines.items()]
     return reduce(checked_union, parts)
 
 
-def build_loan_contract(origination_lines: dict[Feed, DataFrame]) -> DataFrame:
+def build_loan_contract(origination_lines: dict[Feed, DataFrame], seller_rules: SellerRules = ()) -> DataFrame:
     """The 18-column loan contract table: parsed, typed, recoded, scores imputed."""
-    return impute_credit_score(contract_rows(origination_lines)).select(*CONTRACT_COLUMNS)
+    return impute_credit_score(contract_rows(origination_lines, seller_rules=seller_rules)).select(*CONTRACT_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..feeds import (
     ALL_FEEDS,
@@ -95,3 +96,9 @@ def release_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         for feed in ALL_FEEDS
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def unusable_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values that the typed loan tables turn into null, with the number of lines that carry them."""
+    parts = [audits.unusable_values(read_line_table(spark, data_dir, feed), feed) for feed in ALL_FEEDS]
+    return reduce(DataFrame.unionByName, parts).groupBy("agency_id", "column_name", "value").agg(F.count("*").alias("rows"))

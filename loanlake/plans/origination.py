@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 
 from ..feeds import FANNIE_ORIGINATION, FREDDIE_ORIGINATION
 from ..functions.names import canonical_seller as fold_seller
+from ..functions.names import folded_seller, folding_rule
 from ..functions.names import recode_channel as recode
 from ..functions.values import quoted
 from ..operators import analytics, contract
 from ..operators.conform import conform_loan_contract as conform_contract_rows
 from ..operators.layout import bind_layout
 from ..operators.unions import checked_union
+from ..session import job_folder, warehouse_dir
+from ..sinks.tables import write_parquet_table
 from ..sources.releases import in_quarter_range
 from .inputs import contracts_before_imputation, loan_contract, msa_lookup, origination_lines
 
+# Lender names to fold unless the caller brings rules of their own.
+EXAMPLE_SELLER_RULES = (("CREDIT FONCIER", "CREDIT FONCIER"), ("CASCADE HOME", "CASCADE HOME LENDING"), ("OTHER", "OTHER SELLERS"))
+
 
 def _per_feed(spark: SparkSession, data_dir: str, fn) -> DataFrame:
     parts = [fn(feed, lines) for feed, lines in origination_lines(spark, data_dir).items()]
@@ -205,3 +211,20 @@ def msa_enriched_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
                        fields=("loan_seq_no", "msa"), keep=())
     return analytics.msa_enriched_contracts(rows, msa_lookup(spark, data_dir))
 
+
+def seller_rule_coverage(spark: SparkSession, data_dir: str, rules: contract.SellerRules = EXAMPLE_SELLER_RULES,
+                         out_dir: str | None = None) -> DataFrame:
+    """Fold lender names by the caller's rules, and show which spellings each rule caught.
+
+    `rules` are ordered pairs of a beginning and a name (see `functions.names.folding_rule`). The loan
+    contract table is built with the same rules and stored under the job's folder. Names are counted first,
+    so each spelling is folded once.
+    """
+    lines = origination_lines(spark, data_dir)
+    target = out_dir or job_folder(warehouse_dir(spark), "seller_rule_coverage", data_dir)
+    write_parquet_table(contract.build_loan_contract(lines, seller_rules=rules), f"{target}/loan_contract")
+    names = _per_feed(spark, data_dir, lambda feed, rows: contract.tag_agency(
+        bind_layout(rows, feed, fields=("seller_name",), keep=()), feed.agency))
+    spellings = names.groupBy("agency_id", F.col("seller_name").alias("raw_seller")).agg(F.count("*").alias("loans"))
+    return spellings.select("agency_id", "raw_seller", F.expr(folded_seller("raw_seller", rules)).alias("seller_name"),
+                            F.expr(folding_rule("raw_seller", rules)).alias("rule"), "loans")

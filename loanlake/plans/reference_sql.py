@@ -496,6 +496,103 @@ SELECT loan_seq_no, CAST(year(month) AS INTEGER) AS transfer_year, CAST(month(mo
 FROM l WHERE from_servicer IS NOT NULL AND from_servicer <> servicer_name
 """
 
+# One row per loan and valid month: the line landed last, then the greatest line; code is the trimmed zero-balance code.
+LATEST_MONTHS = f"""
+SELECT *, report_period_year * 12 + report_period_month AS month, {TRIMMED_CODE} AS code
+FROM ({PERFORMANCE}) WHERE report_period_year IS NOT NULL AND loan_seq_no IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY agency_id, loan_seq_no, report_period_year, report_period_month
+                           ORDER BY landed_at DESC, encode(line) DESC) = 1
+"""
+
+
+def _raw(position: int) -> str:
+    """A raw field of a line by position from 0."""
+    return f"nullif(string_split(line, '|')[{position + 1}], '')"
+
+
+DELINQUENCY_ROLL_RATES_SQL = rf"""
+WITH s AS (SELECT agency_id, loan_seq_no, month, report_period_year,
+             CASE WHEN code IS NOT NULL THEN 'ended' ELSE regexp_replace(
+               nullif(regexp_replace(cur_delinquency, '^\s+|\s+$', '', 'g'), ''), '^0+([0-9]+)$', '\1') END AS state
+           FROM ({LATEST_MONTHS})),
+t AS (SELECT b.agency_id, b.report_period_year, a.state AS from_state, b.state AS to_state, count(*) AS transitions
+      FROM s a JOIN s b ON a.agency_id = b.agency_id AND a.loan_seq_no = b.loan_seq_no AND b.month = a.month + 1 GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY agency_id, report_period_year, from_state) AS share FROM t
+"""
+
+VINTAGE_PREPAYMENT_SPEED_SQL = f"""
+WITH m AS (SELECT agency_id, loan_seq_no, month, report_period_year, report_period_month, code,
+             CASE WHEN code IS NOT NULL THEN 0 ELSE cur_actual_upb END AS b, cur_interest_rate / 1200 AS i,
+             {dbl('mon_to_maturity')} AS n FROM ({LATEST_MONTHS})),
+p AS (SELECT y.*, CASE WHEN x.i = 0 THEN x.b - x.b / x.n
+                       ELSE x.b * (1 + x.i) - x.b * x.i / (1 - pow(1 + x.i, -x.n)) END AS scheduled
+      FROM m x JOIN m y ON x.agency_id = y.agency_id AND x.loan_seq_no = y.loan_seq_no AND y.month = x.month + 1
+      WHERE x.b > 0 AND x.i >= 0 AND x.n > 1 AND y.b IS NOT NULL),
+v AS (SELECT agency_id, loan_seq_no, min(originate_year) AS originate_year FROM ({CONTRACT_BASE}) GROUP BY ALL),
+g AS (SELECT p.agency_id, originate_year, report_period_year, report_period_month, count(*) AS loans,
+        sum(scheduled) AS scheduled_upb,
+        sum(CASE WHEN code <> '01' THEN 0 ELSE greatest(scheduled - b, 0) END) AS prepaid_upb
+      FROM p LEFT JOIN v USING (agency_id, loan_seq_no) GROUP BY ALL)
+SELECT *, prepaid_upb / scheduled_upb AS smm FROM g
+"""
+
+
+def _amounts(freddie: range, fannie: range) -> str:
+    total = lambda at: " + ".join(f"coalesce({dbl(_raw(i))}, 0)" for i in at)
+    return f"CASE agency_id WHEN '0' THEN {total(freddie)} ELSE {total(fannie)} END"
+
+
+LOSS_SEVERITY_BY_YEAR_SQL = f"""
+WITH m AS ({LATEST_MONTHS}),
+l AS (SELECT * FROM m WHERE code IN ('02', '03', '09', '15')
+      QUALIFY row_number() OVER (PARTITION BY agency_id, loan_seq_no ORDER BY month DESC) = 1),
+b AS (SELECT l.agency_id, l.loan_seq_no, arg_max(m.cur_actual_upb, m.month) AS upb
+      FROM l JOIN m ON m.agency_id = l.agency_id AND m.loan_seq_no = l.loan_seq_no AND m.month <= l.month
+      WHERE m.cur_actual_upb > 0 GROUP BY ALL),
+d AS (SELECT l.agency_id, report_period_year, upb, {_amounts(range(16, 17), range(17, 22))} AS c,
+        {_amounts(range(13, 16), range(22, 26))} AS r, upb IS NOT NULL AND net_sale_proceeds IS NOT NULL AS priced
+      FROM l LEFT JOIN b USING (agency_id, loan_seq_no)),
+g AS (SELECT agency_id, report_period_year, count(*) AS liquidated_loans, count(*) FILTER (WHERE priced) AS priced_loans,
+        sum(upb) FILTER (WHERE priced) AS default_upb, sum(c) FILTER (WHERE priced) AS costs,
+        sum(r) FILTER (WHERE priced) AS recoveries FROM d GROUP BY ALL)
+SELECT *, (default_upb + costs - recoveries) / default_upb AS severity FROM g
+"""
+
+DEFERRED_PRINCIPAL_BY_MONTH_SQL = f"""
+WITH m AS (SELECT *, CASE agency_id WHEN '0' THEN cur_deferred_upb ELSE {dbl(_raw(26))} END AS deferred,
+             CASE agency_id WHEN '0' THEN {_raw(7)} ELSE {_raw(11)} END AS modified FROM ({LATEST_MONTHS})),
+g AS (SELECT agency_id, report_period_year, report_period_month, count(*) AS loans,
+        count(*) FILTER (WHERE trim(modified) = 'Y') AS modified_loans, count(*) FILTER (WHERE deferred > 0) AS deferred_loans,
+        coalesce(sum(deferred) FILTER (WHERE deferred > 0), 0) AS deferred_upb, sum(cur_actual_upb) AS upb FROM m GROUP BY ALL)
+SELECT * EXCLUDE upb, CASE WHEN upb <> 0 THEN deferred_upb / upb END AS deferred_share FROM g
+"""
+
+
+def _unusable(feed, numbers: tuple[str, ...], integers: tuple[str, ...], month: str) -> str:
+    typed = {**{c: dbl(c) for c in numbers if c in feed.layout}, **{c: integer(c) for c in integers},
+             month: year_of(month, feed.month_format)}
+    return " UNION ALL ".join(
+        f"SELECT '{feed.agency_id}' AS agency_id, '{name}' AS column_name, {name} AS value FROM ({_load(feed)}) "
+        f"WHERE {name} IS NOT NULL AND {value} IS NULL" for name, value in typed.items())
+
+
+_TERMS = ("original_loan_term", "original_cltv", "original_dti", "original_upb", "original_ltv", "original_interest_rate")
+_AMOUNTS = ("cur_actual_upb", "cur_deferred_upb", "cur_interest_rate", "net_sale_proceeds", "loan_age")
+_ALL_UNUSABLE = " UNION ALL ".join(
+    [_unusable(feed, _TERMS, ("credit_score",), "first_payment_date") for feed in (FREDDIE_ORIGINATION, FANNIE_ORIGINATION)]
+    + [_unusable(feed, _AMOUNTS, (), "report_period") for feed in (FREDDIE_PERFORMANCE, FANNIE_PERFORMANCE)])
+UNUSABLE_VALUE_AUDIT_SQL = f"SELECT agency_id, column_name, value, count(*) AS rows FROM ({_ALL_UNUSABLE}) GROUP BY ALL"
+
+SELLER_RULE_COVERAGE_SQL = rf"""
+WITH n AS (SELECT agency_id, raw_seller, count(*) AS loans,
+             regexp_replace(upper(strip_accents(nfc_normalize(raw_seller))), '[^\pL\p{{Nd}}]', '', 'g') AS plain
+           FROM ({CONTRACT_BASE}) GROUP BY agency_id, raw_seller),
+r AS (SELECT *, CASE WHEN regexp_matches(raw_seller, {SELLER}) THEN 0 WHEN starts_with(plain, 'CREDITFONCIER') THEN 1
+        WHEN starts_with(plain, 'CASCADEHOME') THEN 2 WHEN starts_with(plain, 'OTHER') THEN 3 END AS rule FROM n)
+SELECT agency_id, raw_seller, CASE rule WHEN 0 THEN 'WELLS FARGO' WHEN 1 THEN 'CREDIT FONCIER' WHEN 2 THEN 'CASCADE HOME LENDING'
+    WHEN 3 THEN 'OTHER SELLERS' ELSE raw_seller END AS seller_name, rule, loans FROM r
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """SQL per job name, for the jobs whose result the SQL states exactly."""
@@ -563,4 +660,10 @@ def oracle_queries() -> dict[str, str]:
         "publish_declared_tables": PUBLISH_DECLARED_TABLES_SQL,
         "loan_age_delinquency_curve": LOAN_AGE_DELINQUENCY_CURVE_SQL,
         "servicer_transfer_audit": SERVICER_TRANSFER_AUDIT_SQL,
+        "delinquency_roll_rates": DELINQUENCY_ROLL_RATES_SQL,
+        "vintage_prepayment_speed": VINTAGE_PREPAYMENT_SPEED_SQL,
+        "loss_severity_by_year": LOSS_SEVERITY_BY_YEAR_SQL,
+        "deferred_principal_by_month": DEFERRED_PRINCIPAL_BY_MONTH_SQL,
+        "unusable_value_audit": UNUSABLE_VALUE_AUDIT_SQL,
+        "seller_rule_coverage": SELLER_RULE_COVERAGE_SQL,
     }

@@ -8,7 +8,7 @@ import pytest
 from compare import duck_rows, duckdb_over, multiset_difference, spark_rows, type_mismatches
 from conftest import ALL_TABLES
 
-from loanlake.plans import audits, origination, performance, publish
+from loanlake.plans import audits, credit, origination, performance, publish
 from loanlake.plans.reference_sql import oracle_queries
 
 JOBS = {
@@ -73,6 +73,12 @@ JOBS = {
     "publish_declared_tables": publish.publish_declared_tables,
     "loan_age_delinquency_curve": performance.loan_age_delinquency_curve,
     "servicer_transfer_audit": performance.servicer_transfer_audit,
+    "delinquency_roll_rates": credit.delinquency_roll_rates,
+    "vintage_prepayment_speed": credit.vintage_prepayment_speed,
+    "loss_severity_by_year": credit.loss_severity_by_year,
+    "deferred_principal_by_month": credit.deferred_principal_by_month,
+    "unusable_value_audit": audits.unusable_value_audit,
+    "seller_rule_coverage": origination.seller_rule_coverage,
 }
 STREAMED = {"stream_latest_loan_status", "stream_quarantine_lines"}
 NAMES = sorted(n for n in oracle_queries() if n not in STREAMED)
