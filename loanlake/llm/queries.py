@@ -7,12 +7,13 @@ Every function takes (spark, data_dir), where data_dir holds `documents`, `pages
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import (byte_bpe, decontamination, embedding_links, languages, near_duplicates, page_text, repeated_text,
-                          secrets, sharding, token_lengths)
+from loanlake.llm import (byte_bpe, decontamination, embedding_links, languages, merkle, near_duplicates, page_text,
+                          repeated_text, secrets, sharding, token_lengths)
 from loanlake.llm.staging import new_folder, staged
 
 N_SHARDS = 24
@@ -109,3 +110,21 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from all documents every string of 400 bytes that occurs more than once, all copies of it."""
     cut = repeated_text.without_repeats(_table(spark, data_dir, "documents"), keep_first=False)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all documents under one Merkle root, and check each against it after changing the text of some.
+
+    A third of the documents, drawn by id, arrive with their letters A to Z in lower case: their proof fails, unless
+    the text had no such letter.
+    """
+    docs = _table(spark, data_dir, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    rows = docs.select("doc_id", "lang", merkle.row_digest(*others, F.col("text")).alias("digest"),
+                       F.when(changed, merkle.row_digest(*others, lowered)).alias("received"))
+    proofs = merkle.manifest(rows, "lang", "doc_id", "digest", carry=("received",))
+    checked = proofs.withColumn("folded_root", merkle.folded_root(F.coalesce("received", "leaf"), F.col("path")))
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_text(F.col("path")), 256).alias("proof_sha256"),
+                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
