@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm import (byte_bpe, decontamination, embedding_links, languages, merkle, near_duplicates, page_text,
-                          repeated_text, secrets, sharding, token_lengths)
+                          repeated_text, secrets, sharding, token_lengths, toxicity)
 from loanlake.llm.staging import new_folder, staged
 
 N_SHARDS = 24
@@ -128,3 +128,13 @@ def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = proofs.withColumn("folded_root", merkle.folded_root(F.coalesce("received", "leaf"), F.col("path")))
     return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_text(F.col("path")), 256).alias("proof_sha256"),
                           "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a fifth of them, drawn by id, takes no part in learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity_model(docs.where(~held_out).join(labels, "doc_id"))
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, model, F.col("text")).alias("read")).select(
+        "doc_id", "held_out", F.col("read.score").alias("score"), (F.col("read.score") >= 0.5).cast("int").alias("predicted"))
