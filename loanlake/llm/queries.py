@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm import (byte_bpe, decontamination, embedding_links, languages, merkle, near_duplicates, page_text,
-                          repeated_text, secrets, sharding, token_lengths, toxicity)
+                          repeated_text, secrets, sharding, token_alignment, token_lengths, toxicity)
 from loanlake.llm.staging import new_folder, staged
 
 N_SHARDS = 24
@@ -138,3 +138,13 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity_model(docs.where(~held_out).join(labels, "doc_id"))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, model, F.col("text")).alias("read")).select(
         "doc_id", "held_out", F.col("read.score").alias("score"), (F.col("read.score") >= 0.5).cast("int").alias("predicted"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens that an English byte-level BPE and a SentencePiece model make of all documents."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_documents(_table(spark, data_dir, "documents"), os.path.join(folder, token_alignment.RANK_FILE),
+                                              os.path.join(folder, token_alignment.MODEL_FILE))
+    digest = F.when(F.col("groups") == "", F.lit("")).otherwise(F.sha2("groups", 256))
+    found = token_alignment.with_support(staged(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", F.col("support_sum").alias("count_sum"), "groups_sha256")
