@@ -134,8 +134,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents for toxicity; a fifth of them, drawn by id, takes no part in learning."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_model(docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity_model(toxicity.labelled_sample(docs, _table(spark, data_dir, "labels").where(~held_out)))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, model, F.col("text")).alias("read")).select(
         "doc_id", "held_out", F.col("read.score").alias("score"), (F.col("read.score") >= 0.5).cast("int").alias("predicted"))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from loanlake.llm.rolling import LOWERED, prefix_sums, span_hashes, text_blocks, utf8_bytes
+from loanlake.llm.staging import staged
 
 FEATURE_BITS = 20
 #: Bytes of a word's beginning that are features, beside the whole word and its last three bytes.
@@ -32,9 +33,9 @@ MIN_TOXIC_PART = 0.01
 MIN_TOXIC_SHARE = 0.95
 MIN_VARIETY = 0.5
 PASSAGE_WORDS = 64
-#: Most passages with toxic words, and most without, that the field learns from; most documents that the curve is fitted on.
+#: Most labelled documents of either kind to learn from; most passages with toxic words, and most without, for the field.
+MAX_LABELLED = 20_000
 MAX_PASSAGES = 2000
-MAX_DOCUMENTS = 20_000
 FIT_ROUNDS = 40
 SPAN_PROBABILITY = 0.5
 
@@ -240,11 +241,18 @@ def _passages(marks: np.ndarray, share: dict[bool, float]):
     return cut
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", toxic_col: str = "toxic") -> DataFrame:
+    """The documents with labels 1 or 0, at most MAX_LABELLED of either, drawn by a hash of the id and stored."""
+    drawn = [labels.where(F.col(toxic_col) == kind).select(id_col, toxic_col).orderBy(F.xxhash64(id_col)).limit(MAX_LABELLED)
+             for kind in (0, 1)]
+    return staged(docs.join(F.broadcast(drawn[0].unionByName(drawn[1])), id_col), "labelled-texts")
+
+
 def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic") -> ToxicityModel:
     """Learn from documents labelled 1 (toxic) or 0; other labels and texts without content are ignored.
 
-    Feature counts cover all labelled documents. Passages and documents to fit on are drawn by hashes, at most
-    MAX_PASSAGES of either kind and MAX_DOCUMENTS, equal ones once.
+    The input should be bounded, as `labelled_sample` makes it. Words are counted in all of it; passages are drawn by a
+    hash, at most MAX_PASSAGES of either kind, equal ones once.
     """
     rows = labelled.where(F.col(toxic_col).isin(0, 1) & (F.length(text_col) > 0)).select(
         F.col(text_col).alias("text"), (F.col(toxic_col) == 1).alias("toxic"))
@@ -276,8 +284,7 @@ def fit_toxicity_model(labelled: DataFrame, text_col: str = "text", toxic_col: s
         table = model.measures(model.chain.toxic_probability(features, firsts), firsts)
         return [*map(pa.array, table.T), pa.array(toxic.astype(float))]
 
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * min(1, MAX_DOCUMENTS / (n_toxic + n_clean))))
-    measures = _per_batch(sample, measured, "one double, strongest double, expected double, toxic double").distinct().limit(MAX_DOCUMENTS)
+    measures = _per_batch(rows, measured, "one double, strongest double, expected double, toxic double").distinct()
     table = np.array([tuple(row) for row in measures.collect()])
     model.fit_curve(table[:, :-1], table[:, -1])
     return model

@@ -60,3 +60,10 @@ def test_one_kind_of_labels(spark):
     for labelled in (rows, rows.limit(0)):
         model = toxicity.fit_toxicity_model(labelled)
         assert {row.read.score for row in rows.select(toxicity.toxicity(rows, model, rows.text).alias("read")).collect()} == {0.0}
+
+
+def test_sample_of_labelled_documents_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_LABELLED", 5)
+    docs = spark.createDataFrame([(i, str(i)) for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2 if i < 50 else None) for i in range(60)], "doc_id long, toxic int")
+    assert sorted(row.toxic for row in toxicity.labelled_sample(docs, labels).collect()) == [0] * 5 + [1] * 5
