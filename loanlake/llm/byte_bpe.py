@@ -13,12 +13,14 @@ import base64
 import codecs
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.llm.rolling import text_blocks
+
 #: How the rank files expect text to be split into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -148,6 +150,12 @@ class Codec:
         self.recent_words: dict[str, str] = {}
         self.older_words: dict[str, str] = {}
 
+    def forget(self) -> None:
+        """Give the memory of known words and arcs back when a task ends; its worker process lives on."""
+        self.recent_words, self.older_words = {}, {}
+        self.transducer.arcs.clear()
+        pa.default_memory_pool().release_unused()
+
     def _encode_words(self, words: list[str]) -> str:
         """Ids of words, which are split into pieces first. Recent words come from a cache of two
         generations: when the young one is full, it takes the place of the old one."""
@@ -196,6 +204,18 @@ def shipped_codec(name: str) -> Codec:
     return _codecs[name]
 
 
+CODED = pa.struct([("ids", pa.string()), ("decodes_to_text", pa.bool_()), ("decoded", pa.string())])
+
+
+def coded_block(codec: Codec, texts: pa.Array, keep_decoded: bool) -> pa.Array:
+    rows = []
+    for text in texts.to_pylist():
+        ids = codec.encode(text or "")
+        decoded = "".join(codec.decode(ids))
+        rows.append((ids, decoded == (text or ""), decoded if keep_decoded else None))
+    return pa.StructArray.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), CODED)], fields=list(CODED))
+
+
 def encode_documents(docs: DataFrame, rank_file: str, text_col: str = "text", keep_decoded: bool = False) -> DataFrame:
     """The documents with more columns: ids, the decimal token ids joined by commas; n_tokens;
     decodes_to_text, whether the ids give the text again; and decoded, that text, if asked for.
@@ -204,14 +224,14 @@ def encode_documents(docs: DataFrame, rank_file: str, text_col: str = "text", ke
     """
     name = ship_rank_file(docs.sparkSession, rank_file)
 
-    @F.pandas_udf("ids string, decodes_to_text boolean, decoded string")
-    def coded(texts: pd.Series) -> pd.DataFrame:
-        codec, rows = shipped_codec(name), []
-        for text in texts:
-            ids = codec.encode(text or "")
-            decoded = "".join(codec.decode(ids))
-            rows.append((ids, decoded == (text or ""), decoded if keep_decoded else None))
-        return pd.DataFrame(rows, columns=["ids", "decodes_to_text", "decoded"])
+    @F.arrow_udf("ids string, decodes_to_text boolean, decoded string")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = shipped_codec(name)
+        try:
+            for texts in batches:  # block by block, so that few texts exist as Python objects at a time
+                yield pa.concat_arrays([pa.array([], CODED), *(coded_block(codec, block, keep_decoded) for block in text_blocks(texts))])
+        finally:
+            codec.forget()
 
     columns = {name: F.col("coded")[name] for name in ("ids", "decodes_to_text", *["decoded"] * keep_decoded)}
     return (docs.withColumn("coded", coded(F.col(text_col))).withColumns(columns).drop("coded")
