@@ -1,17 +1,18 @@
 """Main text of web pages by wrappers that are inferred for every template of a host.
 
-Pages of one host are made from few templates. Pages that mark an article form one; the others are told
-apart by the elements that hold their text, where pages with most of these in common belong together. A
-page's tags are read as a stream, in which neighbouring equal elements fold into a repeated group. The
-streams of a template are aligned one after the other: what only some have becomes an optional group, what
-occurs a varying number of times a repeated one, and texts become slots. The result is a regular expression
-without alternatives, the template's wrapper. Those slots that lie in the article and in no menu, header,
-footer, sidebar, notice, advert, form or reader comment are the main text; where a template marks no
-article, it is the element that holds the most text among those that all its pages have.
-
-A null or empty page has no text. Pages without a host in their address are treated as those of one host.
-Streams are aligned by equal shape and in parts before a wrapper is made, so a host may hold any share of
-all pages.
+A page's tags are read as a stream, in which equal elements beside each other fold into a repeated group. The
+streams of a host's pages are aligned one after the other: what only some have becomes an optional group, what
+occurs a varying number of times a repeated one. Text that all pages share stays as it is, and text that differs
+becomes a slot. The result is a regular expression without alternatives, the template's wrapper.
+
+Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are told by their elements and class
+names and never count. The main text is that of the article, where one is marked. Elsewhere it is that of all
+containers with a slot: what a template repeats on every page is not its pages' text. If no text differs, as on
+a host with one page, containers with paragraphs or headings are taken, or all if there are none.
+
+Pages with an article form one template of their host; others belong together if the same container holds most of
+their text. A null or empty page has no text. Pages without a host in their address are treated as those of one
+host. Every task aligns its own pages first, so a host may hold any share of all pages.
 """
 
 from __future__ import annotations
@@ -19,21 +20,29 @@ from __future__ import annotations
 import html
 import json
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from loanlake.llm.staging import staged
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL)
+#: Comments, declarations and tags. A quote opens a value only after an equals sign. Tags that never end reach to the end of
+#: the page, as in browsers.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"""
+                   r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+"[^"]*"|=\s*+'[^']*'|[^>])*+)(?:>|\Z)""", re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Elements whose content is not markup.
-RAW = frozenset("script style textarea title noscript template iframe svg math object".split())
+RAW = frozenset("script style textarea title noscript template iframe svg object".split())
+#: Of these, elements that swallow the rest of the page if they never end.
+ENDLESS = frozenset("script style textarea title".split())
 #: Elements that end a block of text but don't contain other blocks.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary tr address legend option hr".split())
 #: Elements that hold blocks.
@@ -50,14 +59,17 @@ AROUND = frozenset("nav footer aside form dialog menu select button fieldset lab
 #: Words that may stand beside those in a name: `site-footer`, `related-posts`. Others can turn its meaning, as in `no-sidebar`.
 BESIDE = frozenset("area bar block box button buttons container form group icons inner item items link links list menu "
                    "message outer overlay panel post posts primary secondary section signup site wrap wrapper".split())
+#: Leaves of running text.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre".split())
+#: Open containers of a page; deeper ones count as part of the last, as in browsers.
+NESTING = 200
 PARTS = 64
-#: A host's templates with the most text, which pages with slightly other elements may join.
-LEADING_TEMPLATES = 64
+#: Wrappers that a task holds at a time.
+WRAPPERS_PER_TASK = 10_000
+#: In place of a text's checksum: the text differs between pages.
+SLOT = -1
 
-HOLDERS = ArrayType(StructType().add("path", StringType()).add("characters", LongType()))
-STREAM = StructType().add("shape", StringType()).add("variant", StringType()).add("holders", HOLDERS)
-TEMPLATES = ArrayType(StructType().add("variant", StringType()).add("template", LongType()).add("main", StringType()))
-BLOCKS = StructType().add("variant", StringType()).add("blocks", ArrayType(
+BLOCKS = StructType().add("template", StringType()).add("blocks", ArrayType(
     StructType().add("path", StringType()).add("content", StringType())))
 
 
@@ -76,11 +88,25 @@ def label(name: str, attributes: str) -> str:
     return f"{name}!" if name in AROUND or any(map(names_surroundings, names)) else name
 
 
+@lru_cache(maxsize=4096)
+def element(name: str, attributes: str) -> str:
+    """An element's label with its class names and id, without digits: `div.content`. Marked ones go without."""
+    found = label(name, attributes)
+    if not attributes or found.endswith("!") or name == "body" or name in ARTICLE:
+        return found
+    names = {re.sub(r"[^a-z_-]", "", word) for m in NAMES.findall(attributes) for word in "".join(m).lower().split()}
+    return ".".join([name, *sorted(names - {""})])
+
+
+def tag_of(element: str) -> str:
+    return element.partition(".")[0].rstrip("!")
+
+
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, str]]:
     """The page as a stream: (open containers, leaf, text) for every block of text, and the same with an
     empty text when a container closes."""
-    open_labels: list[str] = []
-    leaf, text, at, length = "", [], 0, len(page)
+    opened: list[str] = []
+    leaf, text, at, length, too_deep, endless = "", [], 0, len(page), 0, set()
     while at < length:
         token = TOKEN.search(page, at)
         text.append(page[at:token.start() if token else length])
@@ -88,170 +114,180 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, str]]:
             break
         at = token.end()
         name = (token[2] or "").lower()
-        if name in RAW and not token[1]:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else length
+        if name in RAW:
+            if not token[1] and name not in endless and not (name == "svg" and token[3].endswith("/")):
+                end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
+                if end:
+                    at = end.end()
+                elif name in ENDLESS:
+                    break
+                else:
+                    endless.add(name)
         elif name in LEAVES or name in CONTAINERS:
             content = " ".join(html.unescape("".join(text)).split())
             if content:
-                yield tuple(open_labels), leaf, content
+                yield tuple(opened), leaf, content
             text, leaf = [], "" if token[1] or name in CONTAINERS else name
-            if name in CONTAINERS:
-                if not token[1]:
-                    open_labels.append(label(name, token[3]))
-                elif any(x.rstrip("!") == name for x in open_labels):
-                    while True:
-                        yield tuple(open_labels), "", ""
-                        if open_labels.pop().rstrip("!") == name:
-                            break
+            if name not in CONTAINERS:
+                continue
+            if not token[1]:
+                if len(opened) < NESTING:
+                    opened.append(element(name, token[3]))
+                else:
+                    too_deep += 1
+            elif too_deep:
+                too_deep -= 1
+            elif name in map(tag_of, opened):
+                closed = ""
+                while closed != name:
+                    yield tuple(opened), "", ""
+                    closed = tag_of(opened.pop())
         elif name in ("br", "td", "th"):
             text.append(" ")
     content = " ".join(html.unescape("".join(text)).split())
     if content:
-        yield tuple(open_labels), leaf, content
+        yield tuple(opened), leaf, content
 
 
 def slot_path(containers: Iterable[str], leaf: str) -> str:
     return "/".join([*containers, f"#{leaf}"])
 
 
+def compared(text: int, other: int) -> int:
+    """The checksum that two pages have in one place."""
+    return text if text == other else SLOT
+
+
+def joined(text: int, following: int) -> int:
+    """The checksum of two texts of one page."""
+    return SLOT if SLOT in (text, following) else zlib.crc32(b"%d %d" % (text, following))
+
+
 def folded(items: list) -> list:
-    """Items [name, children, optional, repeated] with neighbours of one shape joined into a repeated one."""
-    result: list = []
+    """Items [name, children, optional, repeated, text] with those of one name joined into a repeated one."""
+    found: dict[str, list] = {}
     for item in items:
-        if result and result[-1][0] == item[0]:
-            before = result[-1]
-            result[-1] = [item[0], aligned(before[1], item[1]), before[2] and item[2], True]
-        else:
-            result.append(item)
-    return result
+        before = found.get(item[0])
+        found[item[0]] = item if before is None else [
+            item[0], aligned(before[1], item[1], joined), before[2] and item[2], True, joined(before[4], item[4])]
+    return list(found.values())
 
 
-def aligned(wrapper: list, stream: list) -> list:
-    """Both sequences in one: what only one of them has becomes optional."""
-    if wrapper == stream:
-        return wrapper
+def aligned(wrapper: list, stream: list, both: Callable[[int, int], int] = compared) -> list:
+    """Both sequences in one: what only one of them has becomes optional, and text that differs a slot."""
+    names, others = [x[0] for x in wrapper], [x[0] for x in stream]
+    matches = [("equal", 0, len(names), 0, len(names))] if names == others else \
+        SequenceMatcher(None, names, others, autojunk=False).get_opcodes()
     result: list = []
-    matcher = SequenceMatcher(None, [x[0] for x in wrapper], [x[0] for x in stream], autojunk=False)
-    for kind, a, b, c, d in matcher.get_opcodes():
+    for kind, a, b, c, d in matches:
         if kind == "equal":
-            result += [[x[0], aligned(x[1], y[1]), x[2] or y[2], x[3] or y[3]] for x, y in zip(wrapper[a:b], stream[c:d])]
+            result += [[x[0], aligned(x[1], y[1], both) if x[1] or y[1] else [], x[2] or y[2], x[3] or y[3], both(x[4], y[4])]
+                       for x, y in zip(wrapper[a:b], stream[c:d])]
         else:
-            result += [[x[0], x[1], True, x[3]] for x in wrapper[a:b] + stream[c:d]]
-    return folded(result)
+            result += [[x[0], x[1], True, x[3], x[4]] for x in wrapper[a:b] + stream[c:d]]
+    return result if names == others else folded(result)
 
 
-def page_shape(page: str) -> tuple[list, Counter]:
-    """The folded stream of a page, and the characters in each slot."""
+def page_stream(page: str) -> tuple[list, str]:
+    """The folded stream of a page, and the template it belongs to."""
     root: list = []
     levels, names, characters = [root], [], Counter()
+
+    def close() -> None:
+        children = levels.pop()
+        levels[-1].append([names.pop(), folded(children), False, False, 0])
+
     for containers, leaf, content in blocks(page):
-        while len(names) > len(containers) or names != list(containers[:len(names)]):
-            _close(levels, names)
         for name in containers[len(names):]:
             levels.append([])
             names.append(name)
         if content:
             characters[slot_path(containers, leaf)] += len(content)
-            if not levels[-1] or levels[-1][-1][0] != f"#{leaf}":
-                levels[-1].append([f"#{leaf}", [], False, False])
-            else:
-                levels[-1][-1][3] = True
+            levels[-1].append([f"#{leaf}", [], False, False, zlib.crc32(content.encode("utf-8", "replace"))])
         else:
-            _close(levels, names)
+            close()
     while names:
-        _close(levels, names)
-    return folded(root), characters
-
-
-def _close(levels: list, names: list) -> None:
-    children = levels.pop()
-    levels[-1].append([names.pop(), folded(children), False, False])
+        close()
+    return folded(root), template_of(characters)
 
 
 def wrapper_text(items: list) -> str:
-    """A wrapper as a regular expression over tags and text slots."""
+    """A wrapper as a regular expression over tags and texts; `#p=` stands for a text that all pages share."""
     mark = {(False, False): "", (True, False): "?", (False, True): "+", (True, True): "*"}
-    return " ".join((f"{name}({wrapper_text(children)})" if children else name) + mark[optional, repeated]
-                    for name, children, optional, repeated in items)
+    return " ".join((f"{name}({wrapper_text(children)})" if children else name + "=" * (text != SLOT)) + mark[optional, repeated]
+                    for name, children, optional, repeated, text in items)
 
 
-def slot_paths(items: list, above: tuple[str, ...] = ()) -> Iterator[str]:
-    for name, children, *_ in items:
+def wrapper_texts(items: list, above: tuple[str, ...] = ()) -> Iterator[tuple[str, bool]]:
+    """Path of every text of a wrapper, and whether it is a slot."""
+    for name, children, _, _, text in items:
         if name.startswith("#"):
-            yield "/".join([*above, name])
+            yield "/".join([*above, name]), text == SLOT
         else:
-            yield from slot_paths(children, (*above, name))
+            yield from wrapper_texts(children, (*above, name))
 
 
 def holder(path: str) -> str:
-    """The container that a slot's text belongs to."""
+    """The container that a text belongs to."""
     containers = path.split("/")[:-1]
-    while containers and containers[-1] in CONTENT:
+    while containers and tag_of(containers[-1]) in CONTENT:
         containers.pop()
     return "/".join(containers)
 
 
-def text_holders(characters: dict[str, int]) -> dict[str, int]:
-    """The containers that may hold a page's main text, with their characters; `article` alone if one is marked."""
-    inside = {path: n for path, n in characters.items() if "!" not in path}
-    article = sum(n for path, n in inside.items() if ARTICLE & set(path.split("/")))
-    if article:
-        return {"article": article}
-    held = Counter()
-    for path, n in inside.items():
-        if "header" not in path.split("/"):
-            held[holder(path)] += n
-    return dict(sorted(held.items()))
+def in_article(path: str) -> bool:
+    return not ARTICLE.isdisjoint(path.split("/"))
 
 
-def variant_of(holders: dict[str, int]) -> str:
-    return " ".join(f"/{path}" for path in holders)
+def can_be_main(path: str) -> bool:
+    return "!" not in path and "header" not in map(tag_of, path.split("/"))
 
 
-def joined_variants(variants: dict[str, dict[str, int]]) -> list[tuple[str, int, str]]:
-    """Every variant of a host's pages with the number of its template and the template's main container.
+def template_of(characters: dict[str, int]) -> str:
+    """The container that holds most of a page's text; `article` if one is marked."""
+    if any("!" not in path and in_article(path) for path in characters):
+        return "article"
+    held = Counter()
+    for path, n in characters.items():
+        if can_be_main(path):
+            held[holder(path)] += n
+    return min(held, key=lambda path: (-held[path], path), default="")
 
-    A variant joins a template if it has the main container and at least half of all containers of both.
-    """
-    templates: list[list[dict[str, int]]] = []
-    numbers = {}
-    for variant, held in sorted(variants.items(), key=lambda item: (-sum(item[1].values()), item[0])):
-        for number, (first, common) in enumerate(templates[:LEADING_TEMPLATES]):
-            if max(common, key=common.get) in held and 2 * len(first.keys() & held.keys()) >= len(first.keys() | held.keys()):
-                templates[number][1] = {path: n + held[path] for path, n in common.items() if path in held}
-                break
-        else:
-            number = len(templates)
-            templates.append([held, held])
-        numbers[variant] = number
-    mains = [max(common, key=common.get) for _, common in templates]
-    return [(variant, number, mains[number]) for variant, number in numbers.items()]
 
+def main_texts(wrapper: list) -> list[str]:
+    """Paths of the wrapper's texts that make up the main text."""
+    texts = list(wrapper_texts(wrapper))
+    article = [path for path, _ in texts if "!" not in path and in_article(path)]
+    if article:
+        return article
+    texts = [(path, is_slot) for path, is_slot in texts if can_be_main(path)]
+    chosen = ({holder(path) for path, is_slot in texts if is_slot}
+              or {holder(path) for path, _ in texts if path.rpartition("#")[2] in PROSE} or {holder(path) for path, _ in texts})
+    around = tuple(f"{path}/" for path in chosen if path not in ("", "body"))
+    return [path for path, _ in texts if holder(path) in chosen or path.startswith(around)]
 
-def main_slots(wrapper: list, main: str) -> list[str]:
-    """Paths of the wrapper's slots that hold the main text."""
-    inside = [path for path in dict.fromkeys(slot_paths(wrapper)) if "!" not in path]
-    if main == "article":
-        return [path for path in inside if ARTICLE & set(path.split("/"))]
-    return [path for path in inside if "header" not in path.split("/") and (holder(path) == main or path.startswith(f"{main}/"))]
 
+WRAPPERS = "host string, template string, part int, wrapper string"
 
-@F.pandas_udf(STREAM)
-def page_streams(pages: pd.Series) -> pd.DataFrame:
-    rows = []
-    for page in pages:
-        shape, characters = page_shape(page or "")
-        holders = text_holders(characters)
-        rows.append((json.dumps(shape), variant_of(holders), [{"path": p, "characters": n} for p, n in holders.items()]))
-    return pd.DataFrame(rows, columns=["shape", "variant", "holders"])
 
+def partial_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Wrappers of the pages of one task (host, page) by host and template."""
+    task = TaskContext.get().partitionId()
+    found: dict[tuple[str, str], list] = {}
+
+    def rows() -> pd.DataFrame:
+        made = [(*key, task % PARTS, json.dumps(wrapper)) for key, wrapper in found.items()]
+        found.clear()
+        return pd.DataFrame(made, columns=["host", "template", "part", "wrapper"])
 
-@F.pandas_udf(TEMPLATES)
-def host_templates(hosts: pd.Series) -> pd.Series:
-    return pd.Series([[dict(zip(("variant", "template", "main"), row)) for row in joined_variants(
-        {v["variant"]: {h["path"]: h["characters"] for h in sorted(v["holders"], key=lambda h: h["path"])} for v in variants})]
-        for variants in hosts])
+    for batch in batches:
+        for host, page in zip(batch["host"], batch["page"]):
+            stream, template = page_stream(page)
+            before = found.get((host, template))
+            found[host, template] = stream if before is None else aligned(before, stream)
+            if len(found) == WRAPPERS_PER_TASK:
+                yield rows()
+    yield rows()
 
 
 @F.pandas_udf(StringType())
@@ -259,25 +295,22 @@ def joined_wrapper(groups: pd.Series) -> pd.Series:
     """One wrapper for each group of wrappers."""
     result = []
     for shapes in groups:
-        wrapper, *others = (json.loads(shape) for shape in sorted(shapes))
+        wrapper, *others = map(json.loads, sorted(shapes))
         for other in others:
             wrapper = aligned(wrapper, other)
         result.append(json.dumps(wrapper))
     return pd.Series(result)
 
 
-@F.pandas_udf(StructType().add("wrapper", StringType()).add("main_slots", ArrayType(StringType())))
-def described_wrapper(wrappers: pd.Series, mains: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, main in zip(wrappers, mains):
-        wrapper = json.loads(text)
-        rows.append((wrapper_text(wrapper), main_slots(wrapper, main)))
-    return pd.DataFrame(rows, columns=["wrapper", "main_slots"])
+@F.pandas_udf(StructType().add("wrapper", StringType()).add("main_texts", ArrayType(StringType())))
+def described_wrapper(wrappers: pd.Series) -> pd.DataFrame:
+    loaded = [json.loads(wrapper) for wrapper in wrappers]
+    return pd.DataFrame({"wrapper": map(wrapper_text, loaded), "main_texts": map(main_texts, loaded)})
 
 
 @F.pandas_udf(BLOCKS)
 def page_blocks(pages: pd.Series) -> pd.DataFrame:
-    """The variant of each page, and its blocks of text outside of what surrounds an article."""
+    """The template of each page, and its blocks of text outside of what surrounds an article."""
     rows = []
     for page in pages:
         found, characters = [], Counter()
@@ -286,8 +319,8 @@ def page_blocks(pages: pd.Series) -> pd.DataFrame:
             if content and "!" not in path:
                 found.append({"path": path, "content": content})
                 characters[path] += len(content)
-        rows.append((variant_of(text_holders(characters)), found))
-    return pd.DataFrame(rows, columns=["variant", "blocks"])
+        rows.append((template_of(characters), found))
+    return pd.DataFrame(rows, columns=["template", "blocks"])
 
 
 def host_of(url: Column) -> Column:
@@ -295,31 +328,24 @@ def host_of(url: Column) -> Column:
 
 
 def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """host, variant (of its pages), wrapper of the variant's template (a regular expression as text) and
-    main_slots (paths of the slots with main text)."""
-    streams = staged(pages.select(host_of(F.col(url_col)).alias("host"), page_streams(html_col).alias("s"))
-                     .select("host", "s.*"), "page-streams")
-    held = (streams.select("host", "variant", F.inline("holders")).groupBy("host", "variant", "path")
-            .agg(F.sum("characters").alias("characters"))
-            .groupBy("host", "variant").agg(F.collect_list(F.struct("path", "characters")).alias("holders")))
-    templates = staged(held.groupBy("host").agg(F.collect_list(F.struct("variant", "holders")).alias("variants"))
-                       .select("host", host_templates("variants").alias("t")).select("host", F.inline("t")), "page-templates")
-    shapes = (streams.select("host", "variant", "shape").distinct().join(templates, ["host", "variant"])
-              .withColumn("part", F.pmod(F.xxhash64("shape"), F.lit(PARTS))))
-    parts = shapes.groupBy("host", "template", "main", "part").agg(F.collect_list("shape").alias("shapes")).select(
-        "host", "template", "main", joined_wrapper("shapes").alias("shape"))
-    wrappers = parts.groupBy("host", "template", "main").agg(F.collect_list("shape").alias("shapes")).select(
-        "host", "template", "main", joined_wrapper("shapes").alias("wrapper"))
-    described = wrappers.select("host", "template", described_wrapper("wrapper", "main").alias("w")).select("host", "template", "w.*")
-    return templates.join(described, ["host", "template"]).select("host", "variant", "wrapper", "main_slots")
+    """host, template, wrapper (a regular expression as text) and main_texts (paths of the texts that are main text)."""
+    rows = pages.where(F.length(html_col) > 0).select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("page"))
+    wrappers = rows.mapInPandas(partial_wrappers, WRAPPERS)
+    for keys in (["host", "template", "part"], ["host", "template"]):
+        wrappers = wrappers.groupBy(*keys).agg(F.collect_list("wrapper").alias("wrappers")).select(
+            *keys, joined_wrapper("wrappers").alias("wrapper"))
+    return wrappers.select("host", "template", described_wrapper("wrapper").alias("w")).select("host", "template", "w.*")
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The pages with one more column, main_text: blocks of the main text, joined by line feeds."""
-    wrappers = staged(host_wrappers(pages, url_col, html_col).select(
-        F.col("host").alias("wrapper_host"), F.col("variant").alias("wrapper_variant"), "main_slots"), "wrappers")
-    main = F.filter("page_blocks.blocks", lambda block: F.array_contains("main_slots", block["path"]))
-    return (pages.withColumn("page_blocks", page_blocks(html_col))
-            .join(wrappers, (host_of(F.col(url_col)) == F.col("wrapper_host")) & (F.col("page_blocks.variant") == F.col("wrapper_variant")), "left")
-            .withColumn("main_text", F.coalesce(F.array_join(F.transform(main, lambda block: block["content"]), "\n"), F.lit("")))
-            .drop("page_blocks", "wrapper_host", "wrapper_variant", "main_slots"))
+    """The pages with one more column, main_text: blocks of the main text, joined by line feeds.
+
+    It replaces a column of that name.
+    """
+    wrappers = staged(host_wrappers(pages, url_col, html_col).select("host", "template", "main_texts"), "wrappers")
+    read = pages.select(F.struct(*pages.columns).alias("page"), host_of(F.col(url_col)).alias("host"), page_blocks(html_col).alias("found")).select(
+        "page", "host", "found.*")
+    main = F.filter("blocks", lambda block: F.array_contains("main_texts", block["path"]))
+    text = F.coalesce(F.array_join(F.transform(main, lambda block: block["content"]), "\n"), F.lit(""))
+    return read.join(wrappers, ["host", "template"], "left").select("page", text.alias("text")).select(
+        *[F.col("page")[c].alias(c) for c in pages.columns if c != "main_text"], F.col("text").alias("main_text"))
