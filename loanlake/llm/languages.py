@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from loanlake.llm.rolling import LOWERED, text_blocks, utf8_bytes
+from loanlake.llm.staging import new_name
 
 UNDETERMINED = "und"
 #: ISO 639-1 codes of closely related languages.
@@ -34,7 +35,8 @@ FAMILIES = {
 }
 TRIGRAM_BITS = 13
 SAMPLE_PER_LANGUAGE = 250
-SAMPLE_CHARACTERS = 2000
+#: Texts are learned from in so many cuts, spread over their whole length, of so many characters each.
+SAMPLE_CUTS, CUT_CHARACTERS = 10, 200
 CUTS = (1, 3, 12)
 FIT_ROUNDS = 12
 FIT_SCALE = 20.0
@@ -137,8 +139,11 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
         return None
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))])
     drawn = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) / float(1 << 30) < F.element_at(share, F.col("lang"))
+    step = F.length("text") / SAMPLE_CUTS
+    cuts = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_CUTS - 1)), lambda i: F.substring("text", (i * step).cast("int") + 1, F.lit(CUT_CHARACTERS)))
+    spread = F.when(step > CUT_CHARACTERS, F.array_join(cuts, " ")).otherwise(F.col("text"))
     samples: dict[str, list[str]] = {}
-    for lang, text in rows.where(drawn).select("lang", F.substring("text", 1, SAMPLE_CHARACTERS)).collect():
+    for lang, text in rows.where(drawn).select("lang", spread).collect():
         words = text.split()
         cuts = [text, *(" ".join(words[len(words) // 2:][:n]) for n in CUTS)]
         samples.setdefault(lang, []).extend(cut for cut in cuts if cut)
@@ -166,8 +171,8 @@ def predicted_language(docs: DataFrame, model: LanguageModel | None, text: Colum
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told; missing labels are filled in."""
-    model = fit_language_model(docs)
-    found = docs.withColumn("predicted_language", predicted_language(docs, model, F.col("text")))
-    return (found.where(F.col("predicted_language.lang") != UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "predicted_language.lang")).select(docs.columns))
+    """The documents whose language can be told, with their own columns; missing labels are filled in."""
+    found = new_name("predicted_language", docs)
+    predicted = docs.withColumn(found, predicted_language(docs, fit_language_model(docs), F.col("text")))
+    return (predicted.where(F.col(found)["lang"] != UNDETERMINED)
+            .withColumn("lang", F.coalesce("lang", F.col(found)["lang"])).select(docs.columns))

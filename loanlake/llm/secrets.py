@@ -9,15 +9,17 @@ corpus, because short tokens fail by chance more often than long ones. Tokens th
 to be structured are reported as secrets.
 
 A null or empty text has no spans. Positions count code points; ends are exclusive. Only SQL
-functions touch the texts.
+functions touch the texts. Matches are worked on in blocks, so a text may hold any number of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.llm.staging import staged
+from loanlake.llm.staging import new_name, staged
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 #: kind, pattern, and the group and length that a match needs.
@@ -37,6 +39,31 @@ MASK = "[secret]"
 FALSE_DISCOVERY_RATE = 0.01
 P_STEPS_PER_DECADE = 10
 MAX_P_STEP = 300
+BLOCK_MATCHES = 256
+
+
+def with_value(value: Column, function: Callable[[Column], Column]) -> Column:
+    """function(value), where value is computed once."""
+    return F.element_at(F.transform(F.array(value), function), 1)
+
+
+def in_blocks(items: Column) -> Column:
+    """An array cut into arrays of at most BLOCK_MATCHES items; a single empty one if there are none."""
+    last = F.greatest(F.ceil(F.size(items) / BLOCK_MATCHES) - 1, F.lit(0))
+    return F.transform(F.sequence(F.lit(0).cast("long"), last), lambda block: F.slice(
+        items, (block * BLOCK_MATCHES + 1).cast("int"), F.lit(BLOCK_MATCHES)))
+
+
+def scanned_blocks(items: Column, result: str, scan: Callable[[Column, Column], Column]) -> Column:
+    """For each block of items: a struct of `at`, the place that is reached, and `found`, of the type `result`.
+
+    scan(at, block) makes the struct from the place that the blocks before have reached.
+    """
+    def add(done: Column, block: Column) -> Column:
+        return F.concat(done, F.array(scan(F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0)), block)))
+
+    none = F.array().cast(f"array<struct<at:int,found:{result}>>")
+    return with_value(items, lambda found: F.aggregate(in_blocks(found), none, add))
 
 
 def matches_with_positions(text: Column, pattern: str) -> Column:
@@ -47,16 +74,17 @@ def matches_with_positions(text: Column, pattern: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), found.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["at"] + pair["gap"]
         end = begin + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(
-            F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(state["found"], F.array(
+            F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("found"))
 
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda s: s["spans"])).otherwise(none)
+    blocks = scanned_blocks(pairs, "array<struct<start:int,end:int,value:string>>", lambda at, block: F.aggregate(
+        block, F.struct(at.alias("at"), none.alias("found")), add))
+    return F.when(text.rlike(pattern), F.flatten(F.transform(blocks, lambda block: block["found"]))).otherwise(none)
 
 
 def _known_spans(text: Column, order: int) -> Column:
@@ -125,8 +153,14 @@ def tested_tokens(text: Column, known: Column) -> Column:
 
     The stratum names the encoding and the length class.
     """
-    free = F.filter(matches_with_positions(text, RANDOM_TOKEN), lambda m: ~F.exists(
-        known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
+    meet = lambda a, start, end: (a["start"] < end) & (start < a["end"])
+
+    def outside(known: Column, block: Column) -> Column:
+        near = F.filter(known, lambda k: meet(k, F.get(block, 0)["start"], F.get(block, F.size(block) - 1)["end"]))
+        return with_value(near, lambda spans: F.filter(block, lambda m: ~F.exists(spans, lambda k: meet(k, m["start"], m["end"]))))
+
+    tokens = with_value(matches_with_positions(text, RANDOM_TOKEN), in_blocks)
+    free = F.when(text.rlike(RANDOM_TOKEN), with_value(known, lambda known: F.flatten(F.transform(tokens, lambda block: outside(known, block)))))
 
     def tested(match: Column) -> Column:
         result = F.lit(None).cast("struct<start:int,end:int,stratum:string,p_step:int>")
@@ -139,7 +173,8 @@ def tested_tokens(text: Column, known: Column) -> Column:
                              alphabet).alias("p_step"))).otherwise(result)
         return result
 
-    return F.filter(F.transform(free, tested), lambda t: t.isNotNull())
+    none = F.array().cast("array<struct<start:int,end:int,stratum:string,p_step:int>>")
+    return F.coalesce(F.filter(F.transform(free, tested), lambda t: t.isNotNull()), none)
 
 
 def structured_from(tokens: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[str, int]:
@@ -181,13 +216,20 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def masked_text(text: Column, spans: Column) -> Column:
     """The text with every stretch of spans (sorted by start) replaced by MASK."""
-    def add(state: Column, span: Column) -> Column:
-        between = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(MASK))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(
-            state["text"], F.when(span["start"] >= state["at"], between).otherwise(F.lit(""))).alias("text"))
+    def masked(at: Column, block: Column) -> Column:
+        """The text from `at` to the end of the block's last span."""
+        def add(part: Column, state: Column, span: Column) -> Column:
+            between = F.concat(F.substring(part, state["at"] - at + 1, span["start"] - state["at"]), F.lit(MASK))
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(
+                state["found"], F.when(span["start"] >= state["at"], between).otherwise(F.lit(""))).alias("found"))
+
+        end = F.array_max(F.transform(block, lambda span: span["end"]))
+        return with_value(F.substring(text, at + 1, F.greatest(end - at, F.lit(0))), lambda part: F.aggregate(
+            block, F.struct(at.alias("at"), F.lit("").alias("found")), lambda state, span: add(part, state, span)))
 
-    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add, lambda state: F.concat(
-        state["text"], F.substring(text, state["at"] + 1, F.length(text))))
+    return with_value(scanned_blocks(spans, "string", masked), lambda blocks: F.concat(
+        F.array_join(F.transform(blocks, lambda block: block["found"]), ""),
+        F.substring(text, F.get(blocks, F.size(blocks) - 1)["at"] + 1, F.length(text))))
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -198,10 +240,11 @@ def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text, known = F.col(text_col), known_secret_spans(F.col(text_col))
     tested = docs.where(text.rlike(RANDOM_TOKEN)).select(F.inline(tested_tokens(text, known)))
     limits = structured_from(staged(tested, "tested-tokens"))
-    found = docs.withColumn("known_secrets", known)
-    found = found.withColumn("all_secrets", F.array_sort(F.concat(
-        "known_secrets", random_spans(tested_tokens(text, F.col("known_secrets")), limits))))
-    masked = F.when(F.size("all_secrets") > 0, masked_text(text, F.col("all_secrets"))).otherwise(text)
+    known_col, all_col = new_name("known_secrets", docs), new_name("all_secrets", docs)
+    found = docs.withColumn(known_col, known)
+    found = found.withColumn(all_col, F.array_sort(F.concat(
+        known_col, random_spans(tested_tokens(text, F.col(known_col)), limits))))
+    masked = F.when(F.size(all_col) > 0, masked_text(text, F.col(all_col))).otherwise(text)
     return found.withColumn(text_col, masked).select(docs.columns)
 
 

@@ -14,6 +14,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/llm/{name}-{uuid4().hex}"
 
 
+def new_name(name: str, table: DataFrame) -> str:
+    """The name, with underscores added until no column of the table has it."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def staged(table: DataFrame, name: str) -> DataFrame:
     """The table written as Parquet and read back, so that later steps neither recompute it nor
     depend on the executors that made it."""
