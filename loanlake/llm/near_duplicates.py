@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from loanlake.llm.components import connected_components
-from loanlake.llm.rolling import mixed, text_blocks, window_hashes, word_hashes
+from loanlake.llm.rolling import mixed, release_memory, text_blocks, window_hashes, word_hashes
 from loanlake.llm.staging import staged
 
 SHINGLE_WORDS = 5
@@ -145,6 +145,8 @@ def block_links(blocks: pa.Array) -> pa.Array:
     for block in blocks:
         ids, bits, sets = (block.values.field(name).to_pylist() for name in ("id", "bits", "shingles"))
         found.append([{"a": a, "b": b} for a, b in zip(ids, linked_members(ids, bits, sets))])
+        del ids, bits, sets
+        release_memory()
     return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 

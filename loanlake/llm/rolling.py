@@ -9,7 +9,7 @@ import pyarrow as pa
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 #: Bytes of text that a task works on at a time; each needs some fifty bytes of memory.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 #: Every byte, with the letters A to Z in lower case.
 LOWERED = np.arange(256, dtype=np.uint8)
@@ -79,14 +79,24 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content, bounds - bounds[0]
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps for later use."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES):
-    """Consecutive parts of an array of strings with about so many bytes each; at least one string in each."""
+    """Consecutive parts of an array of strings with about so many bytes each; at least one string in each.
+
+    After the last one, free memory goes back to the system: worker processes outlive their tasks, and an executor
+    has several.
+    """
     _, bounds = utf8_bytes(texts)
     first = 0
     while first < len(texts):
         stop = max(first + 1, int(np.searchsorted(bounds, bounds[first] + block_bytes, side="right")) - 1)
         yield texts.slice(first, stop - first)
         first = stop
+    release_memory()
 
 
 def word_hashes(texts: pa.Array, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
